@@ -379,3 +379,62 @@ def ready_kpi_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ready_borough_category_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return measures.borough_category_breakdown(_ready(spark, tables_dir))
+
+
+# --- whole runs, SQL and streams ------------------------------------------------
+
+
+def sql_over_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Analyst SQL with bound years over the three tables as named views."""
+    from .plans import analyst_sql
+
+    return analyst_sql.run_sql(
+        spark,
+        tables_dir,
+        analyst_sql.yearly_reconciliation_sql(),
+        {"first_year": 2008, "last_year": 2016},
+    )
+
+
+def import_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The import run: stored monthly table, RAW layer and its reports, stacked."""
+    from .plans import import_report
+
+    run = import_report.import_report_run(
+        spark, tables.read_incidents(spark, tables_dir), fresh_path(spark, "import")
+    )
+    return run.as_rows()
+
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole run to READY, then every dashboard table from READY, written and stacked."""
+    from .plans import dashboard
+
+    out_dir = fresh_path(spark, "dashboard")
+    run = etl.crime_etl_run(
+        spark,
+        tables.read_incidents(spark, tables_dir),
+        tables.read_labels(spark, tables_dir),
+        f"{out_dir}/layers",
+    )
+    board = dashboard.dashboard_refresh(run.ready)
+    board.write(f"{out_dir}/tables")
+    return board.as_rows()
+
+
+def streaming_monthly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the base files present into the monthly table and read it back."""
+    from .streaming import incremental
+
+    state = fresh_path(spark, "monthly-stream")
+    incremental.start_monthly_rollup_stream(spark, tables_dir, state, available_now=True).awaitTermination()
+    return incremental.read_streamed_monthly(spark, state)
+
+
+def streaming_areas_per_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the base files present into the per-borough area counts and read them back."""
+    from .streaming import incremental
+
+    state = fresh_path(spark, "areas-stream")
+    incremental.start_areas_stream(spark, tables_dir, state, available_now=True).awaitTermination()
+    return incremental.read_streamed_areas(spark, state)

@@ -1,0 +1,27 @@
+-- Per year and reporting category: positive incidents in the base table next to
+-- the incidents the landed extract reports for the same year and label.
+WITH base AS (
+  SELECT c.year AS ano,
+         CASE WHEN t.source_label IS NOT NULL THEN t.target_label ELSE c.major_category END AS categoria_principal,
+         SUM(c.value) AS base_total
+  FROM crime_by_lsoa c
+  LEFT JOIN label_translations t
+    ON t.label_kind = 'categoria_principal' AND t.source_label = c.major_category
+  WHERE c.value > 0 AND c.year BETWEEN :first_year AND :last_year
+  GROUP BY 1, 2
+),
+landed AS (
+  SELECT try_cast(try_cast(trim(e.Ano) AS DECIMAL(38, 18)) AS BIGINT) AS ano,
+         CASE WHEN t.source_label IS NOT NULL THEN t.target_label ELSE e.Categoria_Principal END AS categoria_principal,
+         SUM(try_cast(try_cast(trim(e.Total_Crimes) AS DECIMAL(38, 18)) AS BIGINT)) AS landed_total,
+         COUNT(*) AS landed_rows
+  FROM monthly_extract e
+  LEFT JOIN label_translations t
+    ON t.label_kind = 'categoria_principal' AND t.source_label = e.Categoria_Principal
+  GROUP BY 1, 2
+)
+SELECT b.ano, b.categoria_principal, b.base_total, l.landed_total, l.landed_rows
+FROM base b
+LEFT JOIN landed l
+  ON b.ano = l.ano AND b.categoria_principal <=> l.categoria_principal
+ORDER BY b.ano, b.categoria_principal NULLS FIRST
