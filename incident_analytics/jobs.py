@@ -92,7 +92,7 @@ def monthly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten rows of the monthly table."""
-    return reports.preview(rollup.monthly_rollup(tables.read_incidents(spark, tables_dir)))
+    return reports.preview(rollup.preview_monthly(tables.read_incidents(spark, tables_dir)))
 
 
 def sorted_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -314,6 +314,22 @@ def approx_dataset_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.approx_dataset_scope(tables.read_incidents(spark, tables_dir))
 
 
+def borough_yearly_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.borough_yearly_change(_facts(spark, tables_dir))
+
+
+def top_areas_per_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.top_areas_per_borough(tables.read_incidents(spark, tables_dir), k=3)
+
+
+def borough_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.borough_name_variants(tables.read_incidents(spark, tables_dir))
+
+
+def subcategory_category_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.subcategory_category_conflicts(tables.read_incidents(spark, tables_dir))
+
+
 # --- dashboard measures -----------------------------------------------------------
 
 
@@ -417,9 +433,8 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables.read_labels(spark, tables_dir),
         f"{out_dir}/layers",
     )
-    board = dashboard.dashboard_refresh(run.ready)
-    board.write(f"{out_dir}/tables")
-    return board.as_rows()
+    dashboard.dashboard_refresh(run.ready).write(f"{out_dir}/tables")
+    return dashboard.Dashboard.read(spark, f"{out_dir}/tables").as_rows()
 
 
 def streaming_monthly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from ..functions.labels import label_dictionary, translate_column
 from ..functions.names import normalize_columns, normalize_name
-from ..functions.numbers import to_whole_number
+from ..functions.numbers import coerce_whole_numbers
 from ..schema import CATEGORY_KIND, INTEGER_COLUMNS, SUBCATEGORY_KIND
 
 _FLOATING = (T.FloatType, T.DoubleType)
@@ -93,13 +93,7 @@ def drop_empty_columns(df: DataFrame) -> DataFrame:
 
 def coerce_integers(df: DataFrame, columns=INTEGER_COLUMNS, on_fraction: str = "error") -> DataFrame:
     """Make the listed columns nullable 64-bit integers; absent columns are skipped."""
-    types = {f.name: f.dataType for f in df.schema.fields}
-    return df.select(
-        *[
-            to_whole_number(c, types[c], on_fraction).alias(c) if c in columns else F.col(c)
-            for c in df.columns
-        ]
-    )
+    return coerce_whole_numbers(df, [c for c in columns if c in df.columns], on_fraction)
 
 
 def translate_categories(df: DataFrame, labels: DataFrame, column: str = "categoria_principal") -> DataFrame:

@@ -141,3 +141,41 @@ def untranslated_labels(extract: DataFrame, labels: DataFrame) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def name_key(col):
+    """Spelling-insensitive key of a name: trimmed, lower-cased, apostrophes removed."""
+    return F.lower(F.regexp_replace(F.trim(col), "['’]", ""))
+
+
+def borough_name_variants(incidents: DataFrame) -> DataFrame:
+    """Borough spellings that share a key with another spelling, with their row counts.
+
+    ``CROWNMARKET``, `` Crownmarket`` and ``Crownmarket`` share the key
+    ``crownmarket``; ``St Aldrics Vale`` shares one with ``St Aldric's Vale``.
+    Spellings are counted first (a partial aggregate per task), so only the
+    few distinct spellings are compared.
+    """
+    spellings = (
+        incidents.filter(F.col("borough").isNotNull())
+        .groupBy(F.col("borough").alias("bairro"))
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("name_key", name_key(F.col("bairro")))
+    )
+    keys = spellings.groupBy("name_key").agg(F.count("*").alias("spellings")).filter(F.col("spellings") > 1)
+    return spellings.join(keys, "name_key", "left_semi").select("name_key", "bairro", "row_count")
+
+
+def subcategory_category_conflicts(incidents: DataFrame) -> DataFrame:
+    """Subcategories recorded under more than one category, with rows per pairing.
+
+    Each subcategory belongs to one category; a second pairing points at a
+    mislabelled row or a label variant.  NULL labels are left out.
+    """
+    pairs = (
+        incidents.filter(F.col("minor_category").isNotNull() & F.col("major_category").isNotNull())
+        .groupBy(F.col("minor_category").alias("subcategoria"), F.col("major_category").alias("categoria_principal"))
+        .agg(F.count("*").alias("row_count"))
+    )
+    shared = pairs.groupBy("subcategoria").agg(F.count("*").alias("categories")).filter(F.col("categories") > 1)
+    return pairs.join(shared, "subcategoria", "left_semi").select("subcategoria", "categoria_principal", "row_count")

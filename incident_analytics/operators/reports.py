@@ -233,3 +233,56 @@ def approx_dataset_scope(incidents: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("borough", rsd).alias("boroughs_estimate"),
         F.approx_count_distinct("lsoa_code", rsd).alias("lsoas_estimate"),
     )
+
+
+def borough_yearly_change(facts: DataFrame) -> DataFrame:
+    """Each borough's yearly total next to its previous year's, with the change in percent.
+
+    ``previous_total`` is the total of the borough's previous year with rows
+    (NULL for its first year); ``change_pct`` is NULL when that is absent or 0.
+    The window runs over the per-borough yearly totals, a few rows per borough.
+    """
+    w = Window.partitionBy("bairro").orderBy("ano")
+    yearly = borough_yearly_totals(facts)
+    return yearly.select(
+        "bairro",
+        "ano",
+        TOTAL,
+        F.lag(TOTAL).over(w).alias("previous_total"),
+        F.lag("ano").over(w).alias("previous_ano"),
+    ).select(
+        "bairro",
+        "ano",
+        TOTAL,
+        "previous_ano",
+        "previous_total",
+        (
+            F.lit(100.0)
+            * F.try_divide(
+                (F.col(TOTAL) - F.col("previous_total")).cast("double"),
+                F.col("previous_total").cast("double"),
+            )
+        ).alias("change_pct"),
+    )
+
+
+def top_areas_per_borough(incidents: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` areas with the most incidents in each borough, with their places.
+
+    Sums positive values per (borough, area); rows without an area code are
+    left out.  Ties go to the area code first in binary order.  The rank
+    filter lets Spark keep only ``k`` rows per borough in each task before the
+    window's shuffle, so a borough holding many areas does not gather them all
+    in one task.
+    """
+    totals = (
+        incidents.filter((F.col("value") > 0) & F.col("lsoa_code").isNotNull())
+        .groupBy(F.col("borough").alias("bairro"), "lsoa_code")
+        .agg(F.sum("value").alias(TOTAL))
+    )
+    w = Window.partitionBy("bairro").orderBy(F.col(TOTAL).desc(), F.col("lsoa_code").asc())
+    return (
+        totals.withColumn("posicao", F.row_number().over(w).cast("bigint"))
+        .filter(F.col("posicao") <= k)
+        .select("bairro", "posicao", "lsoa_code", TOTAL)
+    )

@@ -23,7 +23,8 @@ def yearly_reconciliation_sql() -> str:
 
     Takes the bound values ``:first_year`` and ``:last_year``.
     """
-    return resources.files(__package__).joinpath("yearly_reconciliation.sql").read_text(encoding="utf-8")
+    folder = resources.files(__package__).joinpath("analyst_queries")
+    return folder.joinpath("yearly_reconciliation.sql").read_text(encoding="utf-8")
 
 
 def run_sql(spark: SparkSession, tables_dir: str, sql: str, args: dict | None = None) -> DataFrame:

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import measures
 from ..schema import VIOLENT_CATEGORIES_READY
 
 MONTH_COLUMNS = [f"m{m:02d}" for m in range(1, 13)]
+_TABLES = ("kpi_cards", "monthly_trend", "borough_ranking", "borough_category_breakdown", "seasonality_matrix")
 
 
 @dataclass
@@ -29,19 +30,18 @@ class Dashboard:
     seasonality_matrix: DataFrame
 
     def tables(self) -> dict[str, DataFrame]:
-        return {
-            "kpi_cards": self.kpi_cards,
-            "monthly_trend": self.monthly_trend,
-            "borough_ranking": self.borough_ranking,
-            "borough_category_breakdown": self.borough_category_breakdown,
-            "seasonality_matrix": self.seasonality_matrix,
-        }
+        return {name: getattr(self, name) for name in _TABLES}
 
     def write(self, out_dir: str) -> None:
         """Write every table as ``<out_dir>/<table>`` Parquet, replacing earlier output."""
         for name, frame in self.tables().items():
             frame.write.mode("overwrite").parquet(f"{out_dir}/{name}")
 
+    @classmethod
+    def read(cls, spark: SparkSession, out_dir: str) -> "Dashboard":
+        """The tables as written by :meth:`write`."""
+        return cls(**{name: spark.read.parquet(f"{out_dir}/{name}") for name in _TABLES})
+
     def as_rows(self) -> DataFrame:
         """All tables stacked as ``(table_name, item, measure, value)`` rows."""
         cards = self.kpi_cards.select(
