@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,23 +12,35 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_LABELS = 100_000
 
 
-def label_dictionary(labels: DataFrame, kind: str) -> DataFrame:
-    """``(source_label, target_label)`` pairs of one ``label_kind``.
+def label_dictionaries(labels: DataFrame, kinds: Sequence[str]) -> dict[str, DataFrame]:
+    """``(source_label, target_label)`` pairs for each of several ``label_kind`` values.
 
-    Runs one small job that checks the pairs: a source label listed twice
-    would duplicate rows in a lookup join, so it fails the job instead.  The
-    result carries a broadcast hint only when it has at most
-    ``MAX_BROADCAST_LABELS`` entries.
+    One small job checks every kind at once: a source label listed twice
+    would duplicate rows in a lookup join, so it fails the job instead.  Each
+    dictionary carries a broadcast hint only when it has at most
+    ``MAX_BROADCAST_LABELS`` entries; a larger one is joined with a shuffle.
     """
-    pairs = labels.filter(F.col("label_kind") == F.lit(kind)).select(
-        "source_label", "target_label"
-    )
-    stats = pairs.agg(
-        F.count("*").alias("n"), F.count_distinct("source_label").alias("distinct_sources")
-    ).first()
-    if stats["n"] != stats["distinct_sources"]:
-        raise ValueError(f"label dictionary lists a {kind} source label more than once")
-    return F.broadcast(pairs) if stats["n"] <= MAX_BROADCAST_LABELS else pairs
+    wanted = labels.filter(F.col("label_kind").isin(*kinds))
+    stats = {
+        row["label_kind"]: row
+        for row in wanted.groupBy("label_kind")
+        .agg(F.count("*").alias("n"), F.count_distinct("source_label").alias("distinct_sources"))
+        .collect()
+    }
+    out = {}
+    for kind in kinds:
+        row = stats.get(kind)
+        n = row["n"] if row else 0
+        if row and row["n"] != row["distinct_sources"]:
+            raise ValueError(f"label dictionary lists a {kind} source label more than once")
+        pairs = labels.filter(F.col("label_kind") == F.lit(kind)).select("source_label", "target_label")
+        out[kind] = F.broadcast(pairs) if n <= MAX_BROADCAST_LABELS else pairs
+    return out
+
+
+def label_dictionary(labels: DataFrame, kind: str) -> DataFrame:
+    """``(source_label, target_label)`` pairs of one ``label_kind``, checked as above."""
+    return label_dictionaries(labels, [kind])[kind]
 
 
 def translate_column(df: DataFrame, column: str, dictionary: DataFrame) -> DataFrame:

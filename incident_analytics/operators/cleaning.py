@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.labels import label_dictionary, translate_column
+from ..functions.labels import label_dictionaries, label_dictionary, translate_column
 from ..functions.names import normalize_columns, normalize_name
 from ..functions.numbers import coerce_whole_numbers
 from ..schema import CATEGORY_KIND, INTEGER_COLUMNS, SUBCATEGORY_KIND
@@ -166,8 +166,9 @@ def clean_table_run(
     )
     table = coerce_integers(drop_columns(table, removed), on_fraction=on_fraction)
     if labels is not None:
-        table = translate_categories(table, labels)
-        table = translate_subcategories(table, labels)
+        dictionaries = label_dictionaries(labels, [CATEGORY_KIND, SUBCATEGORY_KIND])
+        table = translate_column(table, "categoria_principal", dictionaries[CATEGORY_KIND])
+        table = translate_column(table, "subcategoria", dictionaries[SUBCATEGORY_KIND])
     return CleaningRun(
         table=table,
         rows_landed=int(profile["rows_landed"]),

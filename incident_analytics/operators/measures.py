@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.labels import label_dictionary, translate_column
 from ..schema import CATEGORY_KIND, VIOLENT_CATEGORIES
-from .ordering import largest_first
+from .ordering import largest_first, largest_first_key
 from .reports import all_borough_monthly_series, borough_totals, top_boroughs
 
 TOTAL = "total_crimes"
@@ -77,37 +77,43 @@ def kpi_critical_borough(facts: DataFrame) -> DataFrame:
 
 
 def kpi_cards(facts: DataFrame, categories: Sequence[str] = VIOLENT_CATEGORIES) -> DataFrame:
-    """All four headline cards in one row.
+    """All four headline cards in one row, from a single scan of the facts.
 
-    One aggregate to (year, borough) feeds every card; the three card queries
-    read the same shuffle output (Spark reuses the exchange), so the facts
-    are scanned once.  The one-row results are stacked with a union and
-    folded into one row, with no join.
+    One aggregation over the grouping sets (year), (borough) and () yields
+    the yearly totals, the borough totals and the grand totals at once;
+    Spark combines them map-side and shuffles only those few partial rows.
+    A final one-row aggregate picks the cards from them, so no branch of the
+    plan reads the facts a second time and nothing is joined.
     """
-    per_year_borough = facts.groupBy("ano", "bairro").agg(
-        _sum_total(), _violent_sum(categories).alias("violent_total")
+    sets = facts.groupingSets([["ano"], ["bairro"], []], "ano", "bairro").agg(
+        _sum_total(),
+        _violent_sum(categories).alias("violent_total"),
+        F.grouping_id().alias("gid"),
     )
-    totals = per_year_borough.agg(_sum_total(), F.sum("violent_total").alias("violent_total"))
-    change = _period_change(per_year_borough.groupBy("ano").agg(_sum_total()))
-    critical = borough_totals(per_year_borough).orderBy(*largest_first()).limit(1)
-    stacked = (
-        totals.select(TOTAL, "violent_total")
-        .unionByName(change.select("change_pct"), allowMissingColumns=True)
-        .unionByName(
-            critical.select(
-                F.col("bairro").alias("critical_bairro"),
-                F.col(TOTAL).alias("critical_total"),
-                F.lit(True).alias("has_critical"),
-            ),
-            allowMissingColumns=True,
-        )
+    by_year = (F.col("gid") == 1) & F.col("ano").isNotNull()
+    by_borough = F.col("gid") == 2
+    grand = F.col("gid") == 3
+    year_key = F.when(by_year, F.col("ano"))
+    first_total = F.min_by(TOTAL, year_key)
+    last_total = F.max_by(TOTAL, year_key)
+    critical = F.min_by(
+        F.struct(F.col("bairro"), F.col(TOTAL)),
+        F.when(by_borough, largest_first_key(TOTAL, "bairro")),
     )
-    return stacked.agg(
-        F.max(TOTAL).alias(TOTAL),
-        F.max("change_pct").alias("change_pct"),
-        _percent(F.max("violent_total"), F.max(TOTAL)).alias("violent_share_pct"),
-        F.max_by("critical_bairro", "has_critical").alias("critical_bairro"),
-        F.max("critical_total").alias("critical_total"),
+    cards = sets.agg(
+        F.max(F.when(grand, F.col(TOTAL))).alias(TOTAL),
+        _percent(last_total - first_total, first_total).alias("change_pct"),
+        _percent(F.max(F.when(grand, F.col("violent_total"))), F.max(F.when(grand, F.col(TOTAL)))).alias(
+            "violent_share_pct"
+        ),
+        critical.alias("critical"),
+    )
+    return cards.select(
+        TOTAL,
+        "change_pct",
+        "violent_share_pct",
+        F.col("critical.bairro").alias("critical_bairro"),
+        F.col(f"critical.{TOTAL}").alias("critical_total"),
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.labels import label_dictionary
+from ..functions.labels import label_dictionaries
 from ..functions.names import normalize_columns
 from ..schema import CATEGORY_KIND, SUBCATEGORY_KIND
 from .cleaning import all_missing, nan_as_null
@@ -125,6 +125,7 @@ def untranslated_labels(extract: DataFrame, labels: DataFrame) -> DataFrame:
     distinct labels meet the size-checked dictionary in a broadcast anti join.
     """
     named = normalize_columns(extract)
+    dictionaries = label_dictionaries(labels, [CATEGORY_KIND, SUBCATEGORY_KIND])
     parts = []
     for kind, column in ((CATEGORY_KIND, "categoria_principal"), (SUBCATEGORY_KIND, "subcategoria")):
         if column not in named.columns:
@@ -134,7 +135,7 @@ def untranslated_labels(extract: DataFrame, labels: DataFrame) -> DataFrame:
             .groupBy(F.col(column).alias("label"))
             .agg(F.count("*").alias("row_count"))
         )
-        dictionary = label_dictionary(labels, kind)
+        dictionary = dictionaries[kind]
         missing = counted.join(dictionary, counted["label"] == dictionary["source_label"], "left_anti")
         parts.append(missing.select(F.lit(kind).alias("label_kind"), "label", "row_count"))
     out = parts[0]
