@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .functions.names import normalize_columns
 from .operators import cleaning, measures, profiling, reports, rollup
-from .plans import etl
+from .plans import analyst_sql, dashboard, etl, import_report
 from .schema import (
     EXTRACT_TABLE,
     INCIDENTS_TABLE,
@@ -20,6 +21,7 @@ from .schema import (
     VIOLENT_CATEGORIES_READY,
 )
 from .sources import layers, tables
+from .streaming import incremental
 from .workspace import fresh_path
 
 # Borough used by the single-borough jobs; its apostrophe must survive.
@@ -134,8 +136,6 @@ def raw_layer_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normalize_column_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed extract under snake-case column names."""
-    from .functions.names import normalize_columns
-
     return normalize_columns(tables.read_extract(spark, tables_dir))
 
 
@@ -166,8 +166,6 @@ def empty_column_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def coerce_integer_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed extract, lower-cased names, numbers typed as bigint."""
-    from .functions.names import normalize_columns
-
     return cleaning.coerce_integers(normalize_columns(tables.read_extract(spark, tables_dir)))
 
 
@@ -190,12 +188,17 @@ def untranslated_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distinct_categories_translated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category labels left after cleaning and translation."""
-    return profiling.distinct_values(_ready(spark, tables_dir), "categoria_principal")
+    return profiling.cleaned_label_values(
+        tables.read_extract(spark, tables_dir), tables.read_labels(spark, tables_dir), "categoria_principal"
+    )
 
 
 def subcategory_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First ten subcategory labels after cleaning, sorted."""
-    return profiling.value_sample(_ready(spark, tables_dir), "subcategoria", 10)
+    values = profiling.cleaned_label_values(
+        tables.read_extract(spark, tables_dir), tables.read_labels(spark, tables_dir), "subcategoria"
+    )
+    return profiling.value_sample(values, "subcategoria", 10)
 
 
 def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -402,8 +405,6 @@ def ready_borough_category_breakdown(spark: SparkSession, tables_dir: str) -> Da
 
 def sql_over_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Analyst SQL with bound years over the three tables as named views."""
-    from .plans import analyst_sql
-
     return analyst_sql.run_sql(
         spark,
         tables_dir,
@@ -414,8 +415,6 @@ def sql_over_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def import_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The import run: stored monthly table, RAW layer and its reports, stacked."""
-    from .plans import import_report
-
     run = import_report.import_report_run(
         spark, tables.read_incidents(spark, tables_dir), fresh_path(spark, "import")
     )
@@ -424,8 +423,6 @@ def import_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole run to READY, then every dashboard table from READY, written and stacked."""
-    from .plans import dashboard
-
     out_dir = fresh_path(spark, "dashboard")
     run = etl.crime_etl_run(
         spark,
@@ -439,8 +436,6 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streaming_monthly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the base files present into the monthly table and read it back."""
-    from .streaming import incremental
-
     state = fresh_path(spark, "monthly-stream")
     incremental.start_monthly_rollup_stream(spark, tables_dir, state, available_now=True).awaitTermination()
     return incremental.read_streamed_monthly(spark, state)
@@ -448,8 +443,6 @@ def streaming_monthly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streaming_areas_per_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the base files present into the per-borough area counts and read them back."""
-    from .streaming import incremental
-
     state = fresh_path(spark, "areas-stream")
     incremental.start_areas_stream(spark, tables_dir, state, available_now=True).awaitTermination()
     return incremental.read_streamed_areas(spark, state)

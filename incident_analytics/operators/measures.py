@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.labels import label_dictionary, translate_column
 from ..schema import CATEGORY_KIND, VIOLENT_CATEGORIES
 from .ordering import largest_first, largest_first_key
-from .reports import all_borough_monthly_series, borough_totals, top_boroughs
+from .reports import all_borough_monthly_series, top_boroughs
 
 TOTAL = "total_crimes"
 MONTHS = list(range(1, 13))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.labels import label_dictionaries
+from ..functions.labels import label_dictionaries, translate_column
 from ..functions.names import normalize_columns
 from ..schema import CATEGORY_KIND, SUBCATEGORY_KIND
 from .cleaning import all_missing, nan_as_null
@@ -108,6 +108,23 @@ def table_shape(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def cleaned_label_values(extract: DataFrame, labels: DataFrame | None, column: str) -> DataFrame:
+    """Distinct values of one label column as the cleaning leaves them.
+
+    Equal to the distinct values of that column in the cleaned table:
+    dropping repeated rows and typing the number columns cannot change which
+    labels occur, so only the non-empty rows' distinct labels (a partial
+    aggregate per task) are translated, and the whole-row deduplication
+    shuffle is not needed.  NULL counts as one value.
+    """
+    named = nan_as_null(normalize_columns(extract))
+    values = named.filter(~all_missing(named)).select(column).distinct()
+    if labels is not None:
+        kind = CATEGORY_KIND if column == "categoria_principal" else SUBCATEGORY_KIND
+        values = translate_column(values, column, label_dictionaries(labels, [kind])[kind]).distinct()
+    return values
+
+
 def distinct_values(df: DataFrame, column: str) -> DataFrame:
     """Distinct values of one column, NULL included as one row."""
     return df.select(column).distinct()
@@ -154,8 +171,9 @@ def borough_name_variants(incidents: DataFrame) -> DataFrame:
 
     ``CROWNMARKET``, `` Crownmarket`` and ``Crownmarket`` share the key
     ``crownmarket``; ``St Aldrics Vale`` shares one with ``St Aldric's Vale``.
-    Spellings are counted first (a partial aggregate per task), so only the
-    few distinct spellings are compared.
+    Spellings are counted first (a partial aggregate per task); the key is
+    computed and compared only on those few counted rows, through a window
+    over the key rather than a join that Spark would push below the count.
     """
     spellings = (
         incidents.filter(F.col("borough").isNotNull())
@@ -163,20 +181,29 @@ def borough_name_variants(incidents: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("row_count"))
         .withColumn("name_key", name_key(F.col("bairro")))
     )
-    keys = spellings.groupBy("name_key").agg(F.count("*").alias("spellings")).filter(F.col("spellings") > 1)
-    return spellings.join(keys, "name_key", "left_semi").select("name_key", "bairro", "row_count")
+    per_key = F.count("*").over(Window.partitionBy("name_key"))
+    return (
+        spellings.withColumn("spellings", per_key)
+        .filter(F.col("spellings") > 1)
+        .select("name_key", "bairro", "row_count")
+    )
 
 
 def subcategory_category_conflicts(incidents: DataFrame) -> DataFrame:
     """Subcategories recorded under more than one category, with rows per pairing.
 
     Each subcategory belongs to one category; a second pairing points at a
-    mislabelled row or a label variant.  NULL labels are left out.
+    mislabelled row or a label variant.  NULL labels are left out.  Pairings
+    are counted first; the check runs as a window over those few rows.
     """
     pairs = (
         incidents.filter(F.col("minor_category").isNotNull() & F.col("major_category").isNotNull())
         .groupBy(F.col("minor_category").alias("subcategoria"), F.col("major_category").alias("categoria_principal"))
         .agg(F.count("*").alias("row_count"))
     )
-    shared = pairs.groupBy("subcategoria").agg(F.count("*").alias("categories")).filter(F.col("categories") > 1)
-    return pairs.join(shared, "subcategoria", "left_semi").select("subcategoria", "categoria_principal", "row_count")
+    per_subcategory = F.count("*").over(Window.partitionBy("subcategoria"))
+    return (
+        pairs.withColumn("categories", per_subcategory)
+        .filter(F.col("categories") > 1)
+        .select("subcategoria", "categoria_principal", "row_count")
+    )

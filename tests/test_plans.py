@@ -98,3 +98,13 @@ def test_projection_reads_only_needed_columns(spark, tables_dir):
     assert "ReadSchema: struct<lsoa_code:string,borough:string>" in plan
     plan = _plan(reports.yearly_trend(rollup.incident_facts(tables.read_incidents(spark, tables_dir))))
     assert "ReadSchema: struct<value:bigint,year:bigint>" in plan
+
+
+def test_per_group_top_k_is_cut_before_the_shuffle(spark, tables_dir):
+    for job in (jobs.top_areas_per_borough, jobs.top_boroughs_per_year, jobs.seasonal_peaks):
+        plan = _plan(job(spark, tables_dir))
+        assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_headline_cards_scan_once(spark, tables_dir):
+    assert _plan(jobs.dashboard_kpi_cards(spark, tables_dir)).count("FileScan parquet") == 1
