@@ -202,16 +202,23 @@ def area_coverage_extremes(incidents: DataFrame) -> DataFrame:
     )
 
 
-def approx_areas_per_borough(incidents: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct area codes per borough.
+def _sketch_count(col: str, lg_k: int):
+    """Distinct-count estimate from a HyperLogLog sketch with ``2**lg_k`` slots.
 
-    Each task ships one small sketch per borough instead of its distinct
-    codes, so the shuffle no longer grows with the number of areas.
+    Small sets are kept exactly inside the sketch, so counts below a few
+    thousand come out exact; larger ones carry about ``1.04 / sqrt(2**lg_k)``
+    relative error (0.8% at the default).  Sketches merge across tasks, so a
+    task ships one small sketch per group instead of its distinct values.
     """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k)).cast("bigint")
+
+
+def approx_areas_per_borough(incidents: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Sketch estimate of distinct area codes per borough (NULL borough its own row)."""
     return (
         rows_with_area_code(incidents)
         .groupBy(F.col("borough").alias("bairro"))
-        .agg(F.approx_count_distinct("lsoa_code", rsd).alias("lsoas_estimate"))
+        .agg(_sketch_count("lsoa_code", lg_k).alias("lsoas_estimate"))
     )
 
 
@@ -225,13 +232,13 @@ def dataset_scope(incidents: DataFrame) -> DataFrame:
     )
 
 
-def approx_dataset_scope(incidents: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_dataset_scope(incidents: DataFrame, lg_k: int = 14) -> DataFrame:
     """Exact year range with sketch estimates of distinct boroughs and areas, in one pass."""
     return incidents.agg(
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
-        F.approx_count_distinct("borough", rsd).alias("boroughs_estimate"),
-        F.approx_count_distinct("lsoa_code", rsd).alias("lsoas_estimate"),
+        _sketch_count("borough", lg_k).alias("boroughs_estimate"),
+        _sketch_count("lsoa_code", lg_k).alias("lsoas_estimate"),
     )
 
 
