@@ -49,12 +49,17 @@ def _period_change(yearly: DataFrame) -> DataFrame:
     )
 
 
-def kpi_period_change(facts: DataFrame) -> DataFrame:
-    """Percentage change between the totals of the first and the last year.
+def kpi_period_change(facts: DataFrame, start: int | None = None, end: int | None = None) -> DataFrame:
+    """Percentage change between the totals of a first and a last year.
 
-    Whole years are compared even when the last one is incomplete; a zero
-    first-year total gives NULL.
+    By default the first and last years present are compared, whole years
+    even when the last one is incomplete.  ``start`` and ``end`` restrict the
+    years considered.  A zero first-year total gives NULL.
     """
+    if start is not None:
+        facts = facts.filter(F.col("ano") >= F.lit(start))
+    if end is not None:
+        facts = facts.filter(F.col("ano") <= F.lit(end))
     return _period_change(facts.groupBy("ano").agg(_sum_total()))
 
 

@@ -126,7 +126,7 @@ def leader_monthly_series(
     Both the leader and the series come from one per-borough monthly
     aggregate (Spark reuses its shuffle), and the one-row leader is broadcast
     into a semi join, so the series is found in a single plan with no value
-    passing through the driver.  A NULL leader matches nothing.
+    passing through Spark's driver.  A NULL leader matches nothing.
     """
     series = all_borough_monthly_series(facts)
     leader = leading_borough(series, year, default)

@@ -16,6 +16,11 @@ not depend on how files were split into batches.
 Deltas keep the (cell, area) grain, because an exact distinct area count
 cannot be added up from per-batch counts; an area seen again in a later
 batch is counted once when the deltas are combined.
+
+:func:`compact_state` merges the deltas written so far into a snapshot at the
+same grain; readers then take the newest snapshot plus only the deltas of
+later batches (partition pruning on the batch id), so reading stays cheap
+however long the stream runs.  Compaction never removes files.
 """
 
 from __future__ import annotations
@@ -57,6 +62,10 @@ def _paths(state_dir: str) -> tuple[str, str]:
     return f"{state_dir}/checkpoint", f"{state_dir}/deltas"
 
 
+def _snapshot_dir(state_dir: str) -> str:
+    return f"{state_dir}/snapshots"
+
+
 def read_incident_stream(
     spark: SparkSession,
     source_dir: str,
@@ -80,6 +89,57 @@ def _read_deltas(spark: SparkSession, deltas_dir: str, schema: T.StructType) ->
         return spark.createDataFrame([], schema)
 
 
+def _snapshot_schema(schema: T.StructType) -> T.StructType:
+    fields = [f for f in schema.fields if f.name != "batch_id"]
+    return T.StructType(fields + [T.StructField("upto", T.LongType())])
+
+
+def _current_state(spark: SparkSession, state_dir: str, schema: T.StructType) -> DataFrame:
+    """Newest snapshot plus the deltas of later batches, at the delta grain.
+
+    The newest snapshot's batch id is a scalar subquery, so the choice is
+    made inside the plan; without a snapshot every delta is read.
+    """
+    _, deltas_dir = _paths(state_dir)
+    deltas = _read_deltas(spark, deltas_dir, schema)
+    snapshots = _read_deltas(spark, _snapshot_dir(state_dir), _snapshot_schema(schema))
+    newest = snapshots.agg(F.coalesce(F.max("upto"), F.lit(-1)).alias("upto")).scalar()
+    columns = [f.name for f in schema.fields if f.name != "batch_id"]
+    return (
+        snapshots.filter(F.col("upto") == newest)
+        .select(*columns)
+        .unionByName(deltas.filter(F.col("batch_id") > newest).select(*columns))
+    )
+
+
+def compact_state(spark: SparkSession, state_dir: str, kind: str = "monthly") -> int | None:
+    """Merge every delta written so far into a new snapshot; returns its batch id.
+
+    ``kind`` is ``"monthly"`` or ``"areas"``, after the stream that wrote the
+    state.  Safe to run while the stream runs: only batches up to the newest
+    one present are merged, and a batch replayed after a failure rewrites the
+    same rows the snapshot already holds.  With no batch newer than the
+    newest snapshot it writes nothing.
+    """
+    schema = _MONTHLY_DELTA_SCHEMA if kind == "monthly" else _AREA_DELTA_SCHEMA
+    _, deltas_dir = _paths(state_dir)
+    newest = _read_deltas(spark, deltas_dir, schema).agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return None
+    snapshots = _read_deltas(spark, _snapshot_dir(state_dir), _snapshot_schema(schema))
+    done = snapshots.agg(F.max("upto")).first()[0]
+    if done is not None and done >= newest:
+        # Nothing new since the last snapshot; it is never rewritten while read.
+        return int(done)
+    current = _current_state(spark, state_dir, schema)
+    if kind == "monthly":
+        merged = current.groupBy(*MONTHLY_KEYS, "lsoa_code").agg(F.sum("total_crimes").alias("total_crimes"))
+    else:
+        merged = current.distinct()
+    merged.write.mode("overwrite").parquet(f"{_snapshot_dir(state_dir)}/upto={newest}")
+    return int(newest)
+
+
 def _write_delta(delta: DataFrame, batch_id: int, deltas_dir: str) -> None:
     (
         delta.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -150,8 +210,7 @@ def start_monthly_rollup_stream(
 
 def read_streamed_monthly(spark: SparkSession, state_dir: str) -> DataFrame:
     """The monthly table as of the deltas written so far."""
-    _, deltas = _paths(state_dir)
-    frame = _read_deltas(spark, deltas, _MONTHLY_DELTA_SCHEMA)
+    frame = _current_state(spark, state_dir, _MONTHLY_DELTA_SCHEMA)
     return (
         frame.groupBy(*MONTHLY_KEYS)
         .agg(
@@ -180,8 +239,7 @@ def start_areas_stream(
 
 def read_streamed_areas(spark: SparkSession, state_dir: str) -> DataFrame:
     """Distinct areas per borough as of the deltas written so far, largest first."""
-    _, deltas = _paths(state_dir)
-    frame = _read_deltas(spark, deltas, _AREA_DELTA_SCHEMA)
+    frame = _current_state(spark, state_dir, _AREA_DELTA_SCHEMA)
     return (
         frame.groupBy("bairro")
         .agg(F.count_distinct("lsoa_code").alias("total_lsoas_unicos"))

@@ -90,3 +90,31 @@ def test_streamed_areas_match_batch(spark, tmp_path):
     incremental.start_areas_stream(spark, str(source), state, available_now=True).awaitTermination()
     expected = reports.areas_per_borough(spark.createDataFrame(FIRST + SECOND + FIRST, INCIDENTS_SCHEMA))
     assert [tuple(r) for r in incremental.read_streamed_areas(spark, state).collect()] == [tuple(r) for r in expected.collect()]
+
+
+def test_compaction_keeps_the_result(spark, tmp_path):
+    source, staging, state = tmp_path / "in", tmp_path / "staging", str(tmp_path / "state")
+    source.mkdir()
+    _land_file(spark, source, "a", FIRST, staging)
+    _land_file(spark, source, "b", SECOND, staging)
+    incremental.start_monthly_rollup_stream(spark, str(source), state, max_files_per_trigger=1, available_now=True).awaitTermination()
+    assert incremental.compact_state(spark, state) == 1
+    _land_file(spark, source, "c", THIRD + FIRST, staging)
+    incremental.start_monthly_rollup_stream(spark, str(source), state, available_now=True).awaitTermination()
+    expected = rollup.monthly_rollup(spark.createDataFrame(FIRST + SECOND + THIRD + FIRST, INCIDENTS_SCHEMA))
+    assert _sorted(incremental.read_streamed_monthly(spark, state)) == _sorted(expected)
+    assert incremental.compact_state(spark, state) == 2
+    assert incremental.compact_state(spark, state) == 2
+    assert _sorted(incremental.read_streamed_monthly(spark, state)) == _sorted(expected)
+
+
+def test_area_compaction_keeps_the_result(spark, tmp_path):
+    source, staging, state = tmp_path / "in", tmp_path / "staging", str(tmp_path / "state")
+    source.mkdir()
+    _land_file(spark, source, "a", FIRST + SECOND, staging)
+    incremental.start_areas_stream(spark, str(source), state, available_now=True).awaitTermination()
+    incremental.compact_state(spark, state, kind="areas")
+    _land_file(spark, source, "b", THIRD + FIRST, staging)
+    incremental.start_areas_stream(spark, str(source), state, available_now=True).awaitTermination()
+    expected = reports.areas_per_borough(spark.createDataFrame(FIRST + SECOND + THIRD + FIRST, INCIDENTS_SCHEMA))
+    assert [tuple(r) for r in incremental.read_streamed_areas(spark, state).collect()] == [tuple(r) for r in expected.collect()]
