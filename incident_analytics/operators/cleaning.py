@@ -7,9 +7,9 @@ that differ only as ``2016`` against ``2016.0`` therefore both survive.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -110,29 +110,27 @@ def translate_subcategories(df: DataFrame, labels: DataFrame, column: str = "sub
 class CleaningRun:
     """A cleaned table and what the cleaning did to get there.
 
-    The row counts around deduplication are filled in by the first action on
-    ``table`` (a write, a count) through Spark observations, so recording them
-    costs no extra pass.
+    ``rows_before_dedup`` comes from the profiling job.  The rows left after
+    deduplication are counted on the written layer (:meth:`record_output`),
+    not through accumulators, which a re-run stage after a lost executor
+    could count twice.
     """
 
     table: DataFrame
     rows_landed: int
-    rows_kept: int
+    rows_before_dedup: int
     removed_columns: list[str]
     columns_before: int
-    before_dedup: Observation = field(repr=False)
-    after_dedup: Observation = field(repr=False)
+    rows_after_dedup: int | None = None
 
-    @property
-    def rows_before_dedup(self) -> int:
-        return int(self.before_dedup.get["rows"])
-
-    @property
-    def rows_after_dedup(self) -> int:
-        return int(self.after_dedup.get["rows"])
+    def record_output(self, written: DataFrame) -> None:
+        """Count the rows of the written cleaned table."""
+        self.rows_after_dedup = written.count()
 
     @property
-    def duplicates_removed(self) -> int:
+    def duplicates_removed(self) -> int | None:
+        if self.rows_after_dedup is None:
+            return None
         return self.rows_before_dedup - self.rows_after_dedup
 
 
@@ -157,13 +155,7 @@ def clean_table_run(
     ).first()
     rows_kept = int(profile["rows_kept"])
     removed = sorted(c for i, c in enumerate(columns) if profile[str(i)] == 0) if rows_kept else []
-    before, after = Observation("before_dedup"), Observation("after_dedup")
-    table = (
-        named.filter(non_empty)
-        .observe(before, F.count("*").alias("rows"))
-        .dropDuplicates()
-        .observe(after, F.count("*").alias("rows"))
-    )
+    table = named.filter(non_empty).dropDuplicates()
     table = coerce_integers(drop_columns(table, removed), on_fraction=on_fraction)
     if labels is not None:
         dictionaries = label_dictionaries(labels, [CATEGORY_KIND, SUBCATEGORY_KIND])
@@ -172,11 +164,9 @@ def clean_table_run(
     return CleaningRun(
         table=table,
         rows_landed=int(profile["rows_landed"]),
-        rows_kept=rows_kept,
+        rows_before_dedup=rows_kept,
         removed_columns=removed,
         columns_before=len(columns),
-        before_dedup=before,
-        after_dedup=after,
     )
 
 

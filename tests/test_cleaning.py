@@ -92,7 +92,9 @@ def test_clean_order_keeps_rows_equal_only_after_typing(spark, labels):
         key=str,
     )
     assert run.removed_columns == ["observacao"]
+    run.record_output(run.table)
     assert (run.rows_landed, run.rows_before_dedup, run.rows_after_dedup) == (5, 4, 3)
+    assert run.duplicates_removed == 1
 
 
 def test_clean_without_subcategory_column(spark, labels):
