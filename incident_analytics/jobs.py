@@ -246,90 +246,112 @@ def crime_etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def yearly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents per year, oldest first."""
     return reports.yearly_trend(_facts(spark, tables_dir))
 
 
 def borough_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents per borough over the whole period."""
     return reports.borough_totals(_facts(spark, tables_dir))
 
 
 def borough_yearly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents per borough and year."""
     return reports.borough_yearly_totals(_facts(spark, tables_dir))
 
 
 def borough_monthly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly series of one borough whose name has an apostrophe."""
     return reports.borough_monthly_series(_facts(spark, tables_dir), SAMPLE_BOROUGH)
 
 
 def all_borough_monthly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly series of every borough."""
     return reports.all_borough_monthly_series(_facts(spark, tables_dir))
 
 
 def top_boroughs_2016(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five boroughs with the most incidents in the ranking year."""
     return reports.top_boroughs(_facts(spark, tables_dir), year=RANKING_YEAR, k=5)
 
 
 def top_boroughs_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five boroughs with the most incidents in each year."""
     return reports.top_boroughs_per_year(_facts(spark, tables_dir), k=5)
 
 
 def leading_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ranking year's leading borough, or the default name."""
     return reports.leading_borough(_facts(spark, tables_dir))
 
 
 def leader_monthly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole monthly series of the ranking year's leader."""
     return reports.leader_monthly_series(_facts(spark, tables_dir))
 
 
 def leader_series_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Last ten months of the leader's series."""
     return reports.series_tail(reports.leader_monthly_series(_facts(spark, tables_dir)), 10)
 
 
 def distinct_boroughs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Borough names in the monthly data, sorted."""
     return reports.distinct_boroughs(_facts(spark, tables_dir))
 
 
 def borough_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of borough names in the monthly data."""
     return reports.borough_count(_facts(spark, tables_dir))
 
 
 def areas_per_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct areas per borough from the base table, largest first."""
     return reports.areas_per_borough(tables.read_incidents(spark, tables_dir))
 
 
 def area_coverage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Borough groups, summed and mean area counts."""
     return reports.area_coverage_summary(tables.read_incidents(spark, tables_dir))
 
 
 def area_coverage_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Boroughs with the most and the fewest areas."""
     return reports.area_coverage_extremes(tables.read_incidents(spark, tables_dir))
 
 
 def approx_areas_per_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch estimate of distinct areas per borough."""
     return reports.approx_areas_per_borough(tables.read_incidents(spark, tables_dir))
 
 
 def dataset_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year range, boroughs and areas of the base table."""
     return reports.dataset_scope(tables.read_incidents(spark, tables_dir))
 
 
 def approx_dataset_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year range with sketch estimates of boroughs and areas."""
     return reports.approx_dataset_scope(tables.read_incidents(spark, tables_dir))
 
 
 def borough_yearly_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each borough's yearly total against its previous year."""
     return reports.borough_yearly_change(_facts(spark, tables_dir))
 
 
 def top_areas_per_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three busiest areas of each borough."""
     return reports.top_areas_per_borough(tables.read_incidents(spark, tables_dir), k=3)
 
 
 def borough_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Borough spellings that differ only by case, spaces or an apostrophe."""
     return profiling.borough_name_variants(tables.read_incidents(spark, tables_dir))
 
 
 def subcategory_category_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subcategories recorded under more than one category."""
     return profiling.subcategory_category_conflicts(tables.read_incidents(spark, tables_dir))
 
 
@@ -337,66 +359,81 @@ def subcategory_category_conflicts(spark: SparkSession, tables_dir: str) -> Data
 
 
 def kpi_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline card: grand total of incidents."""
     return measures.kpi_total(_facts(spark, tables_dir))
 
 
 def kpi_period_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline card: change from the first to the last year."""
     return measures.kpi_period_change(_facts(spark, tables_dir))
 
 
 def kpi_violent_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline card: share of violence against the person."""
     return measures.kpi_violent_share(_facts(spark, tables_dir), VIOLENT_CATEGORIES)
 
 
 def kpi_critical_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline card: borough with the largest total."""
     return measures.kpi_critical_borough(_facts(spark, tables_dir))
 
 
 def dashboard_kpi_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All four headline cards in one row."""
     return measures.kpi_cards(_facts(spark, tables_dir), VIOLENT_CATEGORIES)
 
 
 def monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents per month over all boroughs."""
     return measures.monthly_trend(_facts(spark, tables_dir))
 
 
 def monthly_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lowest and highest monthly total."""
     return measures.monthly_range(_facts(spark, tables_dir))
 
 
 def borough_ranking_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All-time top ten boroughs with their places."""
     return measures.borough_ranking(_facts(spark, tables_dir), k=10)
 
 
 def borough_category_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents per borough and translated category."""
     return measures.borough_category_breakdown(
         _facts(spark, tables_dir), tables.read_labels(spark, tables_dir)
     )
 
 
 def seasonality_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Translated category by month-of-year totals."""
     return measures.seasonality_matrix(_facts(spark, tables_dir), tables.read_labels(spark, tables_dir))
 
 
 def category_seasonal_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean month-of-year total per translated category."""
     return measures.category_seasonal_mean(
         _facts(spark, tables_dir), tables.read_labels(spark, tables_dir)
     )
 
 
 def seasonal_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three busiest months of every year."""
     return measures.seasonal_peaks(_facts(spark, tables_dir), k=3)
 
 
 def borough_peak_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each borough's busiest month."""
     return measures.borough_peak_month(_facts(spark, tables_dir))
 
 
 def ready_kpi_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline cards from the cleaned extract."""
     return measures.kpi_cards(_ready(spark, tables_dir), VIOLENT_CATEGORIES_READY)
 
 
 def ready_borough_category_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Borough by category totals from the cleaned extract."""
     return measures.borough_category_breakdown(_ready(spark, tables_dir))
 
 
