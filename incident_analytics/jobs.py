@@ -427,6 +427,13 @@ def borough_peak_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return measures.borough_peak_month(_facts(spark, tables_dir))
 
 
+def extract_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly category totals of the base table against the cleaned landed extract."""
+    labels = tables.read_labels(spark, tables_dir)
+    ready = cleaning.clean_table(tables.read_extract(spark, tables_dir), labels)
+    return measures.extract_reconciliation(_facts(spark, tables_dir), ready, labels)
+
+
 def ready_kpi_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline cards from the cleaned extract."""
     return measures.kpi_cards(_ready(spark, tables_dir), VIOLENT_CATEGORIES_READY)

@@ -215,3 +215,30 @@ def borough_peak_month(facts: DataFrame) -> DataFrame:
     return series.groupBy("bairro").agg(pick.alias("peak")).select(
         "bairro", "peak.ano", "peak.mes", F.col(f"peak.{TOTAL}").alias(TOTAL)
     )
+
+
+def extract_reconciliation(facts: DataFrame, ready: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+    """Yearly totals per reporting category: base facts against a cleaned extract.
+
+    ``facts`` carry landed labels (translated here with ``labels``); ``ready``
+    is already translated.  Both sides are aggregated to (year, category)
+    before they meet, so the full outer join only sees a few hundred rows.
+    A category missing on one side shows NULL there; ``difference`` is
+    ``landed_total - base_total``.
+    """
+    keys = ["ano", "categoria_principal"]
+    base = _translated(facts.groupBy(*keys).agg(_sum_total()), labels, keys).withColumnRenamed(TOTAL, "base_total")
+    landed = ready.groupBy(*keys).agg(F.sum(TOTAL).alias("landed_total"))
+    joined = base.join(
+        landed,
+        (base["ano"].eqNullSafe(landed["ano"]))
+        & (base["categoria_principal"].eqNullSafe(landed["categoria_principal"])),
+        "full_outer",
+    )
+    return joined.select(
+        F.coalesce(base["ano"], landed["ano"]).alias("ano"),
+        F.coalesce(base["categoria_principal"], landed["categoria_principal"]).alias("categoria_principal"),
+        "base_total",
+        "landed_total",
+        (F.col("landed_total") - F.col("base_total")).alias("difference"),
+    )
