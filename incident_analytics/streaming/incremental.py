@@ -66,6 +66,18 @@ def _snapshot_dir(state_dir: str) -> str:
     return f"{state_dir}/snapshots"
 
 
+def _snapshot_commits_dir(state_dir: str) -> str:
+    return f"{state_dir}/snapshot_commits"
+
+
+_COMMIT_SCHEMA = T.StructType([T.StructField("complete", T.BooleanType()), T.StructField("upto", T.LongType())])
+
+
+def _newest_snapshot(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Batch ids of snapshots whose data was fully written (a marker follows the data)."""
+    return _read_deltas(spark, _snapshot_commits_dir(state_dir), _COMMIT_SCHEMA)
+
+
 def read_incident_stream(
     spark: SparkSession,
     source_dir: str,
@@ -94,21 +106,27 @@ def _snapshot_schema(schema: T.StructType) -> T.StructType:
     return T.StructType(fields + [T.StructField("upto", T.LongType())])
 
 
-def _current_state(spark: SparkSession, state_dir: str, schema: T.StructType) -> DataFrame:
+def _current_state(
+    spark: SparkSession, state_dir: str, schema: T.StructType, last_batch: int | None = None
+) -> DataFrame:
     """Newest snapshot plus the deltas of later batches, at the delta grain.
 
     The newest snapshot's batch id is a scalar subquery, so the choice is
-    made inside the plan; without a snapshot every delta is read.
+    made inside the plan; without a snapshot every delta is read.  With
+    ``last_batch`` only deltas up to that batch are read.
     """
     _, deltas_dir = _paths(state_dir)
     deltas = _read_deltas(spark, deltas_dir, schema)
     snapshots = _read_deltas(spark, _snapshot_dir(state_dir), _snapshot_schema(schema))
-    newest = snapshots.agg(F.coalesce(F.max("upto"), F.lit(-1)).alias("upto")).scalar()
+    newest = _newest_snapshot(spark, state_dir).agg(F.coalesce(F.max("upto"), F.lit(-1))).scalar()
     columns = [f.name for f in schema.fields if f.name != "batch_id"]
+    later = deltas.filter(F.col("batch_id") > newest)
+    if last_batch is not None:
+        later = later.filter(F.col("batch_id") <= F.lit(last_batch))
     return (
         snapshots.filter(F.col("upto") == newest)
         .select(*columns)
-        .unionByName(deltas.filter(F.col("batch_id") > newest).select(*columns))
+        .unionByName(later.select(*columns))
     )
 
 
@@ -126,17 +144,20 @@ def compact_state(spark: SparkSession, state_dir: str, kind: str = "monthly") ->
     newest = _read_deltas(spark, deltas_dir, schema).agg(F.max("batch_id")).first()[0]
     if newest is None:
         return None
-    snapshots = _read_deltas(spark, _snapshot_dir(state_dir), _snapshot_schema(schema))
-    done = snapshots.agg(F.max("upto")).first()[0]
+    done = _newest_snapshot(spark, state_dir).agg(F.max("upto")).first()[0]
     if done is not None and done >= newest:
         # Nothing new since the last snapshot; it is never rewritten while read.
         return int(done)
-    current = _current_state(spark, state_dir, schema)
+    # Batches the stream writes from now on are left for the next snapshot.
+    current = _current_state(spark, state_dir, schema, last_batch=int(newest))
     if kind == "monthly":
         merged = current.groupBy(*MONTHLY_KEYS, "lsoa_code").agg(F.sum("total_crimes").alias("total_crimes"))
     else:
         merged = current.distinct()
     merged.write.mode("overwrite").parquet(f"{_snapshot_dir(state_dir)}/upto={newest}")
+    # Readers only use a snapshot once its marker exists, never a half-written one.
+    marker = spark.range(1).select(F.lit(True).alias("complete"))
+    marker.coalesce(1).write.mode("overwrite").parquet(f"{_snapshot_commits_dir(state_dir)}/upto={newest}")
     return int(newest)
 
 
