@@ -40,7 +40,11 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("give a job name from --list and a tables folder")
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.builder.appName(f"incident-analytics-{args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"incident-analytics-{args.job}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     result = registry[args.job](spark, args.tables_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
