@@ -123,10 +123,11 @@ def leader_monthly_series(
 ) -> DataFrame:
     """The whole monthly series, over all years, of the borough that led ``year``.
 
-    Both the leader and the series come from one per-borough monthly
-    aggregate (Spark reuses its shuffle), and the one-row leader is broadcast
-    into a semi join, so the series is found in a single plan with no value
-    passing through Spark's driver.  A NULL leader matches nothing.
+    The one-row leader is broadcast into a semi join, so the series is found
+    in a single plan with no value passing through Spark's driver.  Spark
+    pushes the year filter of the leader's branch into its scan and the semi
+    join below the series aggregation, so only the ranking year's rows and
+    the leader's own rows are aggregated.  A NULL leader matches nothing.
     """
     series = all_borough_monthly_series(facts)
     leader = leading_borough(series, year, default)
