@@ -204,8 +204,9 @@ def seasonal_peaks(facts: DataFrame, k: int = 3) -> DataFrame:
 def borough_peak_month(facts: DataFrame) -> DataFrame:
     """Each borough's busiest ``(ano, mes)`` and its total; ties to the earliest month.
 
-    Picked with ``min_by`` inside an aggregate rather than a window, so the
-    choice is combined map-side and nothing is sorted per borough.
+    Picked with ``min_by`` inside an aggregate rather than a window: each task
+    keeps one candidate per borough and only those candidates are shuffled,
+    so a borough with a long series never moves whole.
     """
     series = all_borough_monthly_series(facts)
     pick = F.min_by(

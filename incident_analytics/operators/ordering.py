@@ -15,7 +15,8 @@ def largest_first_key(total: str = "total_crimes", *tie_breakers: str) -> Column
     """A struct whose ascending order is ``largest_first``, for ``min_by``.
 
     ``min_by`` is a plain aggregate, so picking each group's leader this way
-    is a partial aggregation instead of a sort of the whole group.
+    is combined per task before any shuffle, instead of a window that moves
+    and orders the whole group.
     """
     parts: list[Column] = [F.col(total).isNull(), F.lit(0) - F.col(total)]
     for name in tie_breakers:
