@@ -474,7 +474,13 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables.read_labels(spark, tables_dir),
         f"{out_dir}/layers",
     )
-    dashboard.dashboard_refresh(run.ready).write(f"{out_dir}/tables")
+    # READY is one row per monthly cell; keeping it in memory while the five
+    # tables are written spares four CSV parses (a lost copy is re-read).
+    ready = run.ready.persist()
+    try:
+        dashboard.dashboard_refresh(ready).write(f"{out_dir}/tables")
+    finally:
+        ready.unpersist()
     return dashboard.Dashboard.read(spark, f"{out_dir}/tables").as_rows()
 
 
