@@ -46,7 +46,7 @@ numbers = st.builds(
 junk = st.text(alphabet="0123456789.,eE+- abcx#/", max_size=8)
 
 
-@settings(max_examples=4, deadline=None)
+@settings(max_examples=8, deadline=None)
 @given(st.lists(st.one_of(numbers, junk, st.none()), min_size=50, max_size=300))
 def test_whole_number_matches_python_decimals(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "s string")
