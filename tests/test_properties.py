@@ -27,8 +27,12 @@ def python_whole_number(text):
     if not m or not (m.group(1) or m.group(2)):
         return None
     value = Decimal(t)
+    if value.is_zero():
+        return 0
     if value != value.to_integral_value():
         return None
+    if value.adjusted() > 19:
+        return None
     n = int(value)
     return n if -(2**63) <= n < 2**63 else None
 
