@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from incident_analytics.operators import reports, rollup
+from python_rules import python_whole_number
 from incident_analytics.schema import INCIDENTS_SCHEMA
 
 BOROUGHS = ["Crownmarket", "CROWNMARKET", " Crownmarket", "St Aldric's Vale", "St Aldrics Vale", None]
@@ -69,3 +70,67 @@ def test_rollup_areas_and_rankings_match_python(spark, base):
     assert [tuple(r) for r in reports.top_boroughs(facts, 2016, 2).collect()] == top
     leader = reports.leading_borough(facts, 2016, "Westminster").collect()[0].bairro
     assert leader == (top[0][0] if top else "Westminster")
+
+
+# Made-up landed extract cells: number spellings, label variants, NULLs.
+YEARS = ["2016", "2016.0", " 2016 ", "2015", "abc", "", None]
+COUNTS = ["12", "1e1", "03", "1,024", "n/a", "", None]
+LABELS = ["Drugs", "drugs", "Drugs ", "Robbery", None]
+SUBLABELS = ["Other Drugs", "Other Drugs ", None]
+DICTIONARY = {
+    "categoria_principal": {"Drugs": "Drogas", "Robbery": "Roubo"},
+    "subcategoria": {"Other Drugs": "Outras_Drogas"},
+}
+
+extract_rows = st.builds(
+    lambda y, c, cat, sub, note: (y, "3", "Crownmarket", cat, sub, c, c, note),
+    st.sampled_from(YEARS),
+    st.sampled_from(COUNTS),
+    st.sampled_from(LABELS),
+    st.sampled_from(SUBLABELS),
+    st.sampled_from([None, None, None, ""]),
+)
+extracts = st.lists(
+    st.one_of(extract_rows, st.just((None,) * 8)), min_size=0, max_size=40
+).map(lambda rs: rs + rs[: len(rs) // 3])
+
+
+def python_clean(rows):
+    kept = {r for r in rows if any(v is not None for v in r)}
+    names = ["ano", "mes", "bairro", "categoria_principal", "subcategoria", "total_crimes", "qtd_regioes_lsoa", "observacao"]
+    empty = [i for i in range(8) if kept and all(r[i] is None for r in kept)]
+    out = []
+    for r in kept:
+        row = []
+        for i, name in enumerate(names):
+            if i in empty:
+                continue
+            v = r[i]
+            if name in ("ano", "mes", "total_crimes", "qtd_regioes_lsoa"):
+                v = python_whole_number(v)
+            elif name in DICTIONARY:
+                v = DICTIONARY[name].get(v, v)
+            row.append(v)
+        out.append(tuple(row))
+    return [n for i, n in enumerate(names) if i not in empty], sorted(out, key=str)
+
+
+@settings(max_examples=6, deadline=None)
+@given(extracts)
+def test_cleaning_chain_matches_python(spark, rows):
+    from incident_analytics.operators.cleaning import clean_table
+
+    ddl = (
+        "Ano string, Mes string, Bairro string, Categoria_Principal string, Subcategoria string, "
+        "Total_Crimes string, Qtd_Regioes_LSOA string, Observacao string"
+    )
+    labels = spark.createDataFrame(
+        [(i, kind, src, dst) for i, (kind, pairs) in enumerate(
+            [(k, p) for k, d in DICTIONARY.items() for p in d.items()]) for src, dst in [pairs]],
+        "label_id bigint, label_kind string, source_label string, target_label string",
+    )
+    out = clean_table(spark.createDataFrame(rows, ddl), labels)
+    columns, expected = python_clean(rows)
+    if rows and any(any(v is not None for v in r) for r in rows):
+        assert out.columns == columns
+    assert sorted((tuple(r) for r in out.collect()), key=str) == expected
