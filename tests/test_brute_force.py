@@ -134,3 +134,57 @@ def test_cleaning_chain_matches_python(spark, rows):
     if rows and any(any(v is not None for v in r) for r in rows):
         assert out.columns == columns
     assert sorted((tuple(r) for r in out.collect()), key=str) == expected
+
+
+# Made-up READY rows: NULL years, boroughs and totals, zero first years.
+ready_rows = st.lists(
+    st.tuples(
+        st.sampled_from([2010, 2011, 2012, None]),
+        st.sampled_from(["Crownmarket", "Old Guildgate", None]),
+        st.sampled_from(["Violencia_Pessoa", "Drogas", None]),
+        st.one_of(st.none(), st.integers(0, 30)),
+    ),
+    min_size=0,
+    max_size=30,
+)
+
+
+def python_cards(rows):
+    totals = [t for *_, t in rows if t is not None]
+    total = sum(totals) if totals else None
+    years = {}
+    for ano, _, _, t in rows:
+        if ano is not None:
+            years.setdefault(ano, []).append(t)
+    def year_sum(vs):
+        vs = [v for v in vs if v is not None]
+        return sum(vs) if vs else None
+    change = None
+    if years:
+        first, last = year_sum(years[min(years)]), year_sum(years[max(years)])
+        if first not in (None, 0) and last is not None:
+            change = 100.0 * (last - first) / first
+    violent = sum((t if c == "Violencia_Pessoa" else 0) for _, _, c, t in rows if t is not None) if rows else None
+    share = None if not total else 100.0 * violent / total
+    boroughs = {}
+    for _, b, _, t in rows:
+        boroughs.setdefault(b, []).append(t)
+    ranked = sorted(
+        ((b, year_sum(v)) for b, v in boroughs.items()),
+        key=lambda r: (r[1] is None, -(r[1] or 0), r[0] is not None, r[0] or ""),
+    )
+    critical = ranked[0] if ranked else (None, None)
+    return total, change, share, critical[0], critical[1]
+
+
+@settings(max_examples=8, deadline=None)
+@given(ready_rows)
+def test_headline_cards_match_python(spark, rows):
+    from incident_analytics.operators.measures import kpi_cards
+
+    df = spark.createDataFrame(rows, "ano bigint, bairro string, categoria_principal string, total_crimes bigint")
+    got = tuple(kpi_cards(df, ("Violencia_Pessoa",)).collect()[0])
+    want = python_cards(rows)
+    assert got[0] == want[0] and got[3:] == want[3:]
+    for g, w in zip(got[1:3], want[1:3]):
+        assert (g is None and w is None) or abs(g - w) < 1e-9
