@@ -15,7 +15,7 @@ from ..workspace import fresh_path
 
 # Text bytes handled at once inside a task.  Only memory depends on it: a
 # longer document makes a piece of its own, whole.
-PIECE_BYTES = 4_000_000
+PIECE_BYTES = 2_000_000
 
 
 def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, decontamination, passages, simhash, toxicity
+from . import bpe, decontamination, language, licenses, main_text, neighbours, passages, simhash, toxicity, warc
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -33,6 +33,24 @@ def tokenizer_json(path: str | None = None) -> str:
     return Path(path or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)).read_text(encoding="utf-8")
 
 
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices of every document."""
+    return licenses.license_notices(_table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page and its length."""
+    texts = main_text.extracted(_table(spark, tables_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, by a model trained on four folds of five."""
+    docs = _table(spark, tables_dir, "documents")
+    model = language.train(docs, _fold(5) != 0)
+    return language.predicted(docs, model).select("doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score")
+
+
 def token_digests(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Number of tokens of every document, and digests of its ids and of the text they decode to."""
     tokens = bpe.tokenized(_table(spark, tables_dir, "documents"), tokenizer_json(tokenizer_path))
@@ -88,3 +106,16 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as it reads back from the WARC archives written of them."""
+    archives = warc.write_archives(_table(spark, tables_dir, "pages"))
+    return warc.read_archives(archives, keep_payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact"
+    )
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    return neighbours.nearest_neighbours(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)

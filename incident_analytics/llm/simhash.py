@@ -35,9 +35,9 @@ SEED = 42
 # Members of a shard that meet in one group; larger shards are cut into parts.
 SHARD_PART = 2_000
 # Fingerprints whose trees are built and searched together in a task.
-FOREST_ROWS = 200_000
+FOREST_ROWS = 100_000
 # Pairs of query and node held at once during a search.
-SEARCH_PAIRS = 2_000_000
+SEARCH_PAIRS = 500_000
 
 _FINGERPRINTS = columns("doc_id long, fingerprint long")
 _LINKS = columns("a long, b long")
