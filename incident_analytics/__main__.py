@@ -1,9 +1,10 @@
 """Command line: run one job over a folder of tables.
 
-    python -m incident_analytics JOB TABLES_DIR [--out PATH] [--show N]
+    python -m incident_analytics JOB TABLES_DIR [--out PATH] [--keep PATH] [--show N]
 
 With ``--out`` the job's result is written there as Parquet (replacing earlier
-output); otherwise its first ``N`` rows are printed.  ``--list`` names the jobs.
+output); otherwise its first ``N`` rows are printed.  ``--keep`` names the folder
+in which a job that writes layers or follows a stream keeps them between runs.  ``--list`` names the jobs.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", help="job name, see --list")
     parser.add_argument("tables_dir", nargs="?", help="folder holding the tables")
     parser.add_argument("--out", help="write the result here as Parquet")
+    parser.add_argument("--keep", help="folder for the layers or stream state of jobs that write them")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -45,7 +47,7 @@ def main(argv: list[str] | None = None) -> int:
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
-    result = registry[args.job](spark, args.tables_dir)
+    result = registry[args.job](spark, args.tables_dir, **({"out_dir": args.keep} if args.keep else {}))
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -7,18 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dictionary is broadcast to every task only up to this many entries; a
-# larger one is joined with a shuffle, which adaptive execution re-plans.
-MAX_BROADCAST_LABELS = 100_000
-
 
 def label_dictionaries(labels: DataFrame, kinds: Sequence[str]) -> dict[str, DataFrame]:
     """``(source_label, target_label)`` pairs for each of several ``label_kind`` values.
 
     One small job checks every kind at once: a source label listed twice
-    would duplicate rows in a lookup join, so it fails the job instead.  Each
-    dictionary carries a broadcast hint only when it has at most
-    ``MAX_BROADCAST_LABELS`` entries; a larger one is joined with a shuffle.
+    would duplicate rows in a lookup join, so it fails the job instead.
     """
     wanted = labels.filter(F.col("label_kind").isin(*kinds))
     stats = {
@@ -30,11 +24,9 @@ def label_dictionaries(labels: DataFrame, kinds: Sequence[str]) -> dict[str, Dat
     out = {}
     for kind in kinds:
         row = stats.get(kind)
-        n = row["n"] if row else 0
         if row and row["n"] != row["distinct_sources"]:
             raise ValueError(f"label dictionary lists a {kind} source label more than once")
-        pairs = labels.filter(F.col("label_kind") == F.lit(kind)).select("source_label", "target_label")
-        out[kind] = F.broadcast(pairs) if n <= MAX_BROADCAST_LABELS else pairs
+        out[kind] = labels.filter(F.col("label_kind") == F.lit(kind)).select("source_label", "target_label")
     return out
 
 

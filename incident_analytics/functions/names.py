@@ -7,20 +7,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-_NON_WORD_RUN = re.compile(r"[^\w]+")
-_UNDERSCORE_RUN = re.compile(r"_+")
+# Letters and digits of any alphabet.
+_PART = re.compile(r"[^\W_]+")
 
 
 def normalize_name(name: str) -> str:
-    """Trim, lower-case, turn non-word runs into ``_``, collapse and strip ``_``.
+    """The name's runs of letters and digits, lower-cased and joined by ``_``.
 
-    Word characters are Unicode letters, digits and ``_``, so ``Mês`` keeps its
-    accent; camel case is not split (``TotalCrimes`` -> ``totalcrimes``).
+    Accents stay (``Mês``) and camel case is not split (``TotalCrimes`` ->
+    ``totalcrimes``).
     """
-    out = name.strip().lower()
-    out = _NON_WORD_RUN.sub("_", out)
-    out = _UNDERSCORE_RUN.sub("_", out)
-    return out.strip("_")
+    return "_".join(_PART.findall(name.lower()))
 
 
 def normalized_names(columns: Sequence[str]) -> list[str]:

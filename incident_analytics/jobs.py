@@ -2,8 +2,10 @@
 
 Each job takes a ``SparkSession`` and the folder holding ``crime_by_lsoa``,
 ``monthly_extract`` and ``label_translations`` (one Parquet file each) and
-returns a ``DataFrame``.  Jobs that write layers put them in a new folder
-under the shared root named by ``spark.checkpoint.dir``.
+returns a ``DataFrame``.  Jobs that write layers or keep stream state take
+``out_dir``: a run replaces what an earlier one left there, and a stream goes on
+from it.  Without it each run gets a new folder under the shared root named by
+``spark.checkpoint.dir``, so that two runs never touch each other's files.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .functions.names import normalize_columns
-from .operators import cleaning, measures, profiling, reports, rollup
+from .operators import cleaning, measures, patterns, profiling, reports, rollup
 from .plans import analyst_sql, dashboard, etl, import_report
 from .schema import (
     EXTRACT_TABLE,
@@ -94,7 +96,7 @@ def monthly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten rows of the monthly table."""
-    return reports.preview(rollup.preview_monthly(tables.read_incidents(spark, tables_dir)))
+    return reports.preview(rollup.monthly_rollup(tables.read_incidents(spark, tables_dir)))
 
 
 def sorted_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,23 +114,23 @@ def base_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollup.base_quality_report(tables.read_incidents(spark, tables_dir))
 
 
-def store_monthly_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def store_monthly_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the monthly table partitioned by year and read it back."""
-    path = fresh_path(spark, "monthly")
+    path = out_dir or fresh_path(spark, "monthly")
     layers.store_monthly_table(rollup.monthly_rollup(tables.read_incidents(spark, tables_dir)), path)
     return layers.read_monthly_table(spark, path)
 
 
-def export_raw_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+def export_raw_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the monthly table as RAW CSV and read it back."""
-    path = fresh_path(spark, "raw")
+    path = out_dir or fresh_path(spark, "raw")
     layers.export_raw(rollup.monthly_rollup(tables.read_incidents(spark, tables_dir)), path)
     return layers.read_csv_layer(spark, path)
 
 
-def raw_layer_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+def raw_layer_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Roll up and land the RAW layer, read back."""
-    return etl.raw_layer_export(spark, tables.read_incidents(spark, tables_dir), fresh_path(spark, "raw"))
+    return etl.raw_layer_export(spark, tables.read_incidents(spark, tables_dir), out_dir or fresh_path(spark, "raw"))
 
 
 # --- cleaning of the landed extract -------------------------------------------
@@ -212,32 +214,32 @@ def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def export_ready_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+def export_ready_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the cleaned table as READY CSV and read it back."""
     table = _ready(spark, tables_dir)
-    path = fresh_path(spark, "ready")
+    path = out_dir or fresh_path(spark, "ready")
     layers.export_ready(table, path)
     return layers.read_csv_layer(spark, path, etl.ready_schema(table))
 
 
-def ready_layer_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ready_layer_cleaning(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the landed extract into READY CSV and read it back."""
     run = etl.ready_layer_cleaning(
         spark,
         tables.read_extract(spark, tables_dir),
         tables.read_labels(spark, tables_dir),
-        fresh_path(spark, "ready"),
+        out_dir or fresh_path(spark, "ready"),
     )
     return run.ready
 
 
-def crime_etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+def crime_etl_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole run from the base table to READY, returning READY read back."""
     run = etl.crime_etl_run(
         spark,
         tables.read_incidents(spark, tables_dir),
         tables.read_labels(spark, tables_dir),
-        fresh_path(spark, "etl"),
+        out_dir or fresh_path(spark, "etl"),
     )
     return run.ready
 
@@ -355,6 +357,21 @@ def subcategory_category_conflicts(spark: SparkSession, tables_dir: str) -> Data
     return profiling.subcategory_category_conflicts(tables.read_incidents(spark, tables_dir))
 
 
+def borough_monthly_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each borough's share of the city's monthly total."""
+    return patterns.borough_monthly_share(_facts(spark, tables_dir))
+
+
+def incident_surges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months far above the same month of earlier years, per borough and category."""
+    return patterns.incident_surges(_facts(spark, tables_dir))
+
+
+def incident_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How few areas hold half of a borough's incidents, per year."""
+    return patterns.incident_concentration(tables.read_incidents(spark, tables_dir))
+
+
 # --- dashboard measures -----------------------------------------------------------
 
 
@@ -452,7 +469,7 @@ def sql_over_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analyst_sql.run_sql(
         spark,
         tables_dir,
-        analyst_sql.yearly_reconciliation_sql(),
+        analyst_sql.offence_spread_sql(),
         {"first_year": 2008, "last_year": 2016},
     )
 
@@ -484,15 +501,15 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.Dashboard.read(spark, f"{out_dir}/tables").as_rows()
 
 
-def streaming_monthly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_monthly_rollup(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the base files present into the monthly table and read it back."""
-    state = fresh_path(spark, "monthly-stream")
+    state = out_dir or fresh_path(spark, "monthly-stream")
     incremental.start_monthly_rollup_stream(spark, tables_dir, state, available_now=True).awaitTermination()
     return incremental.read_streamed_monthly(spark, state)
 
 
-def streaming_areas_per_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_areas_per_borough(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the base files present into the per-borough area counts and read them back."""
-    state = fresh_path(spark, "areas-stream")
+    state = out_dir or fresh_path(spark, "areas-stream")
     incremental.start_areas_stream(spark, tables_dir, state, available_now=True).awaitTermination()
     return incremental.read_streamed_areas(spark, state)

@@ -72,28 +72,6 @@ def monthly_rollup(incidents: DataFrame) -> DataFrame:
     )
 
 
-def preview_monthly(incidents: DataFrame, n: int = 10) -> DataFrame:
-    """Up to ``n`` whole rows of the monthly table without building all of it.
-
-    A cell's rows all share its year and month, so the cells of one month are
-    whole monthly rows.  The month of the first positive row is found by a
-    scan that stops at that row; the rollup then runs over that month only,
-    and the filter reaches the Parquet scan, which skips row groups of other
-    months.  Only when that month has fewer than ``n`` cells is the whole
-    table rolled up.
-    """
-    first = positive_rows(incidents).select("year", "month").limit(1).collect()
-    if not first:
-        return monthly_rollup(incidents).limit(n)
-    month = incidents.filter(
-        (F.col("year") == F.lit(first[0]["year"])) & (F.col("month") == F.lit(first[0]["month"]))
-    )
-    cells = monthly_rollup(month)
-    if cells.limit(n).count() >= n:
-        return cells.limit(n)
-    return monthly_rollup(incidents).limit(n)
-
-
 def rollup_audit(incidents: DataFrame, monthly: DataFrame | None = None) -> DataFrame:
     """Rows in and out of the rollup, the reduction and whether events survived.
 

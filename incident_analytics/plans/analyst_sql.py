@@ -18,13 +18,13 @@ def register_views(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]
     }
 
 
-def yearly_reconciliation_sql() -> str:
-    """SQL comparing base and landed yearly totals per reporting category.
+def offence_spread_sql() -> str:
+    """SQL telling how many areas each offence subcategory occurs in, and whether extracts have it.
 
     Takes the bound values ``:first_year`` and ``:last_year``.
     """
     folder = resources.files(__package__).joinpath("analyst_queries")
-    return folder.joinpath("yearly_reconciliation.sql").read_text(encoding="utf-8")
+    return folder.joinpath("offence_spread.sql").read_text(encoding="utf-8")
 
 
 def run_sql(spark: SparkSession, tables_dir: str, sql: str, args: dict | None = None) -> DataFrame:

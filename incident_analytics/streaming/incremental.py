@@ -84,11 +84,14 @@ def read_incident_stream(
     file_glob: str = DEFAULT_FILE_GLOB,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Base count files arriving in ``source_dir``, read with the declared schema."""
-    reader = spark.readStream.schema(INCIDENTS_SCHEMA).option("pathGlobFilter", file_glob)
+    """Base count files arriving in ``source_dir``, read with the declared schema.
+
+    ``file_glob`` names files of the folder, or folders with the parts of a table.
+    """
+    reader = spark.readStream.schema(INCIDENTS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir}/{file_glob}")
 
 
 def _read_deltas(spark: SparkSession, deltas_dir: str, schema: T.StructType) -> DataFrame:
@@ -189,6 +192,17 @@ def area_delta(batch: DataFrame) -> DataFrame:
     )
 
 
+def _new_areas(batch: DataFrame, batch_id: int, deltas_dir: str) -> DataFrame:
+    """The batch's (borough, area) pairs that no earlier batch has, so state grows with areas only.
+
+    Pairs of the batch's own id do not count as known: a replay writes them again.
+    """
+    known = _read_deltas(batch.sparkSession, deltas_dir, _AREA_DELTA_SCHEMA).filter(F.col("batch_id") < F.lit(batch_id))
+    new, old = area_delta(batch).alias("new"), known.alias("old")
+    same = F.col("new.bairro").eqNullSafe(F.col("old.bairro")) & (F.col("new.lsoa_code") == F.col("old.lsoa_code"))
+    return new.join(old, same, "left_anti")
+
+
 def _start(
     stream: DataFrame,
     make_delta,
@@ -199,7 +213,7 @@ def _start(
     checkpoint, deltas = _paths(state_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _write_delta(make_delta(batch), batch_id, deltas)
+        _write_delta(make_delta(batch, batch_id, deltas), batch_id, deltas)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     if available_now:
@@ -226,7 +240,7 @@ def start_monthly_rollup_stream(
     stream = read_incident_stream(spark, source_dir, file_glob, max_files_per_trigger).select(
         *BASE_TO_MONTHLY, "value", "lsoa_code"
     )
-    return _start(stream, monthly_delta, state_dir, available_now, processing_time)
+    return _start(stream, lambda batch, *_: monthly_delta(batch), state_dir, available_now, processing_time)
 
 
 def read_streamed_monthly(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -255,7 +269,7 @@ def start_areas_stream(
     stream = read_incident_stream(spark, source_dir, file_glob, max_files_per_trigger).select(
         "borough", "lsoa_code"
     )
-    return _start(stream, area_delta, state_dir, available_now, processing_time)
+    return _start(stream, _new_areas, state_dir, available_now, processing_time)
 
 
 def read_streamed_areas(spark: SparkSession, state_dir: str) -> DataFrame:

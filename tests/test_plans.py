@@ -76,8 +76,6 @@ def test_analyst_sql_binds_values(spark, small_tables_dir):
         {"b": "St Aldric's Vale"},
     ).collect()[0].n
     assert out == jobs.rows_of_borough(spark, small_tables_dir).count()
-    recon = jobs.sql_over_views(spark, small_tables_dir)
-    assert recon.agg(F.sum("base_total")).collect()[0][0] == jobs.kpi_total(spark, small_tables_dir).collect()[0][0]
 
 
 def test_plans_stay_in_the_jvm_and_push_down(spark, tables_dir):
