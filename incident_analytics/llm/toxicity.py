@@ -186,11 +186,17 @@ def train(
     characters each.  Rows without text or label are left out; without toxic
     rows that have words in common every score is low.
     """
-    marked = labels.select(F.col("doc_id"), F.col("toxic").alias("label")).filter("label is not null")
+    chosen = (
+        labels.select(F.col("doc_id"), F.col("toxic").alias("label"))
+        .filter("label is not null")
+        .filter(learn_from)
+        .orderBy(F.xxhash64("doc_id"), "label")
+        .limit(TRAINING_DOCS)
+    )
+    # At most TRAINING_DOCS rows: sent to the texts, which then need no shuffle.
     rows = (
         id_and_text(docs.filter(F.length(text_col) <= TRAINING_CHARS), id_col, text_col)
-        .join(marked, "doc_id")
-        .filter(learn_from)
+        .join(F.broadcast(chosen), "doc_id")
         .orderBy(F.xxhash64("doc_id"), "text", "label")
         .limit(TRAINING_DOCS)
         .toArrow()
