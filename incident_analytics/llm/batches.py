@@ -17,6 +17,8 @@ from ..workspace import fresh_path
 # longer document makes a piece of its own, whole.
 PIECE_BYTES = 2_000_000
 
+_CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``(doc_id, text)`` with the text as UTF-8 bytes, NULL text as empty.
@@ -73,9 +75,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the cluster's shared folder and read it back.
 
     Cuts the lineage: whatever is read several times is computed once, and a
-    lost executor costs only a reread.
+    lost executor costs only a reread.  Shuffle files that led to the result
+    are of no more use and go when it is written.
     """
     spark: SparkSession = df.sparkSession
     path = fresh_path(spark, label)
-    df.write.parquet(path)
+    before = spark.conf.get(_CLEAN_SHUFFLES, "false")
+    spark.conf.set(_CLEAN_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEAN_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
