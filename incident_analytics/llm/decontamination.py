@@ -17,6 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ from .words import word_hashes
 WINDOW_WORDS = 10
 # Words between which a phrase's rarest words may shift in a proximity match.
 SLACK = 3
-# Largest benchmark, in bytes of text, that is sent to the tasks.
+# Bytes of benchmark text searched at once; a larger benchmark is dealt to parts.
 BENCHMARK_BYTES = 4_000_000
 # Places followed up at once in a shard.
 PLACES = 2_000_000
@@ -136,28 +137,53 @@ def _covered(size: int, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.cumsum(edges[: size + 1])[:size] > 0
 
 
-def _search(batches: Iterable[pa.RecordBatch], windows: Windows, slack: int) -> Iterator[pa.RecordBatch]:
+def _search(batches: Iterable[pa.RecordBatch], parts: list[Broadcast], size: int, slack: int) -> Iterator[pa.RecordBatch]:
+    """Hits of all parts of the benchmark in each shard; windows of one part are held at a time."""
+    windows = Windows.of(parts[0].value, size)
+    held = 0
     for batch in batches:
+        shards = []
         for i in range(batch.num_rows):
             doc_ids, doc_words, *lists = (c[i].values for c in batch.columns)
             counts = np.asarray(doc_words)
-            shard = Shard(counts, *(np.asarray(x) for x in lists))
-            found = [(np.zeros(0, np.int64),) * 2 + (np.zeros(0, bool),), *shard.search(windows, slack)]
-            window, start, exact = (np.concatenate(x) for x in zip(*found))
-            total, lengths = int(counts.sum()), windows.lengths[window]
-            hit = _covered(total, start[exact], lengths[exact])
-            # A proximity match may reach over the end of the last text by its slack.
-            near = _covered(total, start, lengths) & ~hit
-            sums = [np.append(0, np.cumsum(x)) for x in (hit, near)]
+            hit, near = np.zeros((2, int(counts.sum())), bool)
+            shards.append((doc_ids, counts, Shard(counts, *(np.asarray(x) for x in lists)), hit, near, []))
+        # The part still held comes first.
+        for part in sorted(range(len(parts)), key=lambda p: p != held):
+            if part != held:
+                windows, held = Windows.of(parts[part].value, size), part
+            for _, counts, shard, hit, near, pairs in shards:
+                found = [(np.zeros(0, np.int64),) * 2 + (np.zeros(0, bool),), *shard.search(windows, slack)]
+                window, start, exact = (np.concatenate(x) for x in zip(*found))
+                lengths = windows.lengths[window]
+                hit |= _covered(len(hit), start[exact], lengths[exact])
+                # A proximity match may reach over the end of the last text by its slack.
+                near |= _covered(len(near), start, lengths)
+                text = np.searchsorted(np.cumsum(counts), start[exact], side="right")
+                pairs.append(np.unique(np.stack((text, windows.items[window[exact]])), axis=1))
+        for doc_ids, counts, _, hit, near, pairs in shards:
             ends = np.append(0, np.cumsum(counts))
-            n_hit, n_near = (np.diff(s[ends]) for s in sums)
-            text = np.searchsorted(ends[1:], start[exact], side="right")
-            pairs = np.unique(np.stack((text, windows.items[window[exact]])), axis=1)
-            offsets = np.searchsorted(pairs[0], np.arange(len(counts) + 1)).astype(np.int32)
-            items = pa.ListArray.from_arrays(pa.array(offsets), pa.array(pairs[1]))
+            n_hit, n_near = (np.diff(np.append(0, np.cumsum(x))[ends]) for x in (hit, near & ~hit))
+            texts, ids = np.unique(np.concatenate(pairs, axis=1), axis=1)
+            offsets = np.searchsorted(texts, np.arange(len(counts) + 1)).astype(np.int32)
+            items = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
             yield record_batch(_HITS, doc_ids, counts, n_hit, n_near, items)
 
 
+def _parts(items: DataFrame) -> list[Broadcast]:
+    """The benchmark's items in parts of about ``BENCHMARK_BYTES``, sent to the tasks; at least one part."""
+    context, parts = items.sparkSession.sparkContext, []
+    part: list[tuple[int, bytes]] = []
+    size = 0
+    for row in items.toLocalIterator():
+        if part and size + len(row.text) > BENCHMARK_BYTES:
+            parts.append(context.broadcast(part))
+            part, size = [], 0
+        part.append((row.doc_id, bytes(row.text)))
+        size += len(row.text)
+    return [*parts, context.broadcast(part)]
+
+
 def benchmark_hits(
     index: DataFrame,
     benchmark: DataFrame,
@@ -172,16 +198,11 @@ def benchmark_hits(
     matches of a window and ``n_near`` further words where a window's three
     rarest words stand within ``slack`` words of their order; ``item_ids``
     lists the items matched exactly.  An item of fewer words than a window is
-    one window; items without words or id match nothing.  The benchmark goes to
-    every task, so one of more than ``BENCHMARK_BYTES`` of text is refused;
-    search it in parts.
+    one window; items without words or id match nothing.  The benchmark's text
+    goes to every task, and is searched part by part where it is large.
     """
     items = id_and_text(benchmark, item_col, text_col).filter("doc_id is not null").distinct()
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    if size > BENCHMARK_BYTES:
-        raise ValueError(f"benchmark of {size} bytes; at most {BENCHMARK_BYTES} can be searched at once")
-    windows = Windows.of([(r.doc_id, bytes(r.text)) for r in items.collect()], window_words)
-    return index.mapInArrow(partial(_search, windows=windows, slack=slack), _HITS)
+    return index.mapInArrow(partial(_search, parts=_parts(items), size=window_words, slack=slack), _HITS)
 
 
 def without_hits(docs: DataFrame, hits: DataFrame, id_col: str = "doc_id") -> DataFrame:

@@ -30,7 +30,9 @@ def brute_force(text, items, size=10):
     return len(own), len(hit), sorted(found)
 
 
-def test_hits_match_brute_force(spark):
+@pytest.mark.parametrize("part_bytes", [4_000_000, 300])
+def test_hits_match_brute_force(spark, monkeypatch, part_bytes):
+    monkeypatch.setattr(decontamination, "BENCHMARK_BYTES", part_bytes)
     rng = random.Random(9)
     vocabulary = [f"w{i}" for i in range(25)] + ["É", "née", "x1"]
     items = [(i, " ".join(rng.choices(vocabulary, k=rng.choice([2, 9, 10, 30])))) for i in range(40)]
@@ -73,5 +75,6 @@ def test_empty_tables_and_oversized_benchmark(spark, monkeypatch):
     index = decontamination.positional_index(one)
     assert decontamination.benchmark_hits(index, items.limit(0)).first().n_hit == 0
     monkeypatch.setattr(decontamination, "BENCHMARK_BYTES", 2)
-    with pytest.raises(ValueError):
-        decontamination.benchmark_hits(index, items)
+    more = items.union(spark.createDataFrame([(2, "b"), (3, "c")], ITEMS))
+    hits = decontamination.benchmark_hits(index, more).first()
+    assert (hits.n_hit, hits.item_ids) == (2, [1, 2])
