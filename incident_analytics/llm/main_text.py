@@ -38,16 +38,22 @@ _CONTAINERS = {
 _BLOCKS = _CONTAINERS | _HEADINGS | {"p", "li", "dt", "dd", "tr", "pre", "hr", "figcaption", "address", "summary", "caption"}
 _BOILERPLATE_TAGS = {"nav", "header", "footer", "aside", "form", "dialog", "menu"}
 _CONTENT_TAGS = {"article", "main"}
-# Words in classes, ids and roles of elements that hold no content.
+# Words of which the classes, ids and roles of elements without content consist.
 _BOILERPLATE_WORDS = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
     "cookie", "cookies", "footer", "header", "login", "menu", "nav", "navbar", "navigation", "newsletter", "notice",
     "pagination", "popup", "promo", "promotion", "related", "search", "share", "sidebar", "signup", "social",
     "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+# Words that may stand beside those without changing what a name says.
+_PLACES = {
+    "area", "bar", "bottom", "box", "container", "content", "global", "inner", "left", "links", "list", "main", "page",
+    "primary", "right", "secondary", "section", "site", "sub", "top", "wrap", "wrapper",
+}
 
 # Costs and edges, in one unit.
 _INSIDE_BOILERPLATE = -8.0
+_NAMED_BOILERPLATE = -3.0
 _INSIDE_CONTENT = 5.0
 _MOSTLY_LINKS = -2.5
 _SHORT = -0.5
@@ -60,6 +66,7 @@ _SAME_ELEMENT = 0.8
 class _Element:
     tag: str
     boilerplate: bool
+    named: bool
     content: bool
     last_block: int = -1
 
@@ -77,19 +84,33 @@ class Block:
             return _INSIDE_BOILERPLATE
         size = len(self.text)
         links = _MOSTLY_LINKS if self.linked * 2 > size else 0.0
-        return _SHORT + min(size / 100 * _PER_100_CHARS, 3.0) + links + (_INSIDE_CONTENT if self.element.content else 0.0)
+        place = _NAMED_BOILERPLATE if self.element.named else _INSIDE_CONTENT if self.element.content else 0.0
+        return _SHORT + min(size / 100 * _PER_100_CHARS, 3.0) + links + place
+
+
+def _names_boilerplate(name: str) -> bool:
+    """Whether a whole name says so: ``site-footer`` does, ``with-sidebar`` does not."""
+    words = set(re.findall(r"[a-z0-9]+", name))
+    return not words.isdisjoint(_BOILERPLATE_WORDS) and words <= _BOILERPLATE_WORDS | _PLACES
 
 
 def _opened(tag: str, attributes: str, parent: _Element) -> _Element:
-    words = {w for names in _NAMES.findall(attributes) for w in re.split(r"[^a-z0-9]+", "".join(names).lower())}
-    boilerplate = parent.boilerplate or tag in _BOILERPLATE_TAGS or (tag != "body" and not words.isdisjoint(_BOILERPLATE_WORDS))
-    return _Element(tag, boilerplate, parent.content or tag in _CONTENT_TAGS)
+    """The element's own names count most, then whether it is an article, then what holds it."""
+    names = [n for found in _NAMES.findall(attributes) for n in "".join(found).lower().split()]
+    named = tag != "body" and any(map(_names_boilerplate, names))
+    content = tag in _CONTENT_TAGS
+    return _Element(
+        tag,
+        parent.boilerplate or tag in _BOILERPLATE_TAGS,
+        named or (parent.named and not content),
+        parent.content or content,
+    )
 
 
 def blocks(html: str) -> list[Block]:
     """The page's blocks in order, with edges to the blocks they stand near."""
     found: list[Block] = []
-    stack = [_Element("", False, False)]
+    stack = [_Element("", False, False, False)]
     text: list[str] = []
     at = linked = 0
     in_link = False

@@ -43,3 +43,11 @@ def test_pages(spark):
     assert texts[4].startswith("plain text") and len(texts[5]) == 999_999
     assert texts[None] == "a < b"
     assert main_text.extracted(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_names_of_wrappers_do_not_empty_a_page():
+    text = "What the page is about, told in a sentence or two. " * 3
+    for wrapper in ('class="page with-sidebar"', 'id="site" class="has-nav"', 'id="header"', 'class="widget"'):
+        page = f'<div {wrapper}><div class="site-footer">Imprint</div><article><p>{text}</p><div class="ad">Buy!</div></article></div>'
+        assert main_text.main_text(page) == text.strip()
+    assert main_text.main_text(f'<div class="page with-sidebar"><p>{text}</p></div>') == text.strip()
