@@ -29,6 +29,8 @@ _MARKUP = re.compile(
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _HIDDEN = {"script", "style", "title", "noscript", "template", "iframe", "svg", "textarea", "select", "button", "object"}
+# A slash that ends a tag, and not a value without quotes.
+_SELF_CLOSED = re.compile(r"(?<!=)(?:^|[\s\"']|(?:^|[\s\"'])[^\s\"'=]+)/\Z")
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Elements that hold blocks; their names and classes say what is in them.
 _CONTAINERS = {
@@ -140,7 +142,9 @@ def blocks(html: str) -> list[Block]:
         read(mark.start())
         at = mark.end()
         tag, closes = (mark["tag"] or "").lower(), mark["end"]
-        if tag in _HIDDEN and not closes:
+        if tag == "svg" and _SELF_CLOSED.search(mark["attributes"]):
+            pass  # has no content, so nothing behind it is hidden
+        elif tag in _HIDDEN and not closes:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(html, at)
             at = end.end() if end else len(html) if tag in ("script", "style") else at
             text.append(" ")

@@ -51,3 +51,10 @@ def test_names_of_wrappers_do_not_empty_a_page():
         page = f'<div {wrapper}><div class="site-footer">Imprint</div><article><p>{text}</p><div class="ad">Buy!</div></article></div>'
         assert main_text.main_text(page) == text.strip()
     assert main_text.main_text(f'<div class="page with-sidebar"><p>{text}</p></div>') == text.strip()
+
+
+def test_self_closed_icons_hide_nothing():
+    text = "What the page is about, told in a sentence or two."
+    for icon in ('<svg class="icon"/>', "<svg/>", "<svg hidden/>", '<svg width=3 class="icon" />'):
+        page = f"{icon}<article><p>{text}</p></article><svg class=a/b/><text>drawn</text></svg>"
+        assert main_text.main_text(page) == text
