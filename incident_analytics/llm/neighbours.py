@@ -4,6 +4,10 @@ A table turns unit vectors by a pseudo-random rotation, random signs and a fast
 Hadamard transform three times over, and files each under the signed axis
 nearest to it.  A query looks into the buckets of its nearest axes in every
 table, and all vectors found there are ranked by their exact distance.
+
+Buckets know directions only.  A short vector can be near at an angle too wide
+for them; a query compares itself exactly with all vectors of the lengths at
+which that could still beat its last neighbour.
 """
 
 from __future__ import annotations
@@ -26,6 +30,10 @@ NEIGHBOURS = 10
 # even where they stand at an angle of 66 degrees.
 TABLES = 8
 PROBES = 12
+# Cosine of that angle.
+WIDE = 0.407
+# Bands of vector length for each doubling.
+BANDS = 4
 # Vectors of a bucket compared in one group; larger buckets are cut into blocks.
 BLOCK_ROWS = 20_000
 SEED = 7
@@ -119,6 +127,41 @@ def _in_blocks(queries: DataFrame, filed: DataFrame, k: int) -> DataFrame:
     return asked.cogroup(dealt).applyInArrow(lambda q, c: _nearest(q, c, k), _FOUND)
 
 
+def _length(vector: Column) -> Column:
+    """Euclidean length, scaled so that squares stay finite."""
+    most = F.array_max(F.transform(vector, F.abs))
+    return most * F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + (x / most) * (x / most)))
+
+
+def _band(length: Column) -> Column:
+    return F.floor(F.log2(length) * BANDS).cast("int")
+
+
+def _at_wide_angles(queries: DataFrame, valid: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    """Neighbours among the vectors that could be nearer than the ``k``-th found, at a wider angle than buckets cover.
+
+    By the law of cosines these have lengths ``r`` with
+    ``r^2 - 2 r l WIDE + l^2 < d^2``, for a query of length ``l`` and distance ``d``.
+    """
+    own, last = _length(F.col("vector")), F.col("score")
+    middle = F.col("length") * WIDE
+    spread = last * last - F.col("length") * F.col("length") * (1 - WIDE * WIDE)
+    open_ones = (
+        queries.join(found.filter(F.col("rank") == k).select("query_id", "score"), F.col("query_id") == F.col("vec_id"))
+        .withColumn("length", own)
+        .filter(spread >= 0)
+        .withColumn("low", middle - F.sqrt(spread))
+        .withColumn("high", middle + F.sqrt(spread))
+        .select("vec_id", "vector", F.when(F.col("low") > 0, _band(F.col("low"))).alias("from"), _band(F.col("high")).alias("to"))
+    )
+    filed = valid.select(F.lit(0).alias("at"), _band(own).alias("bucket"), "vec_id", "vector")
+    # A few rows, however many vectors there are.
+    bands = filed.select("at", "bucket").distinct()
+    inside = (F.col("from").isNull() | (F.col("bucket") >= F.col("from"))) & (F.col("bucket") <= F.col("to"))
+    asked = open_ones.join(F.broadcast(bands), inside).select("at", "bucket", "vec_id", "vector")
+    return _in_blocks(asked, filed, k)
+
+
 def _best(found: DataFrame, k: int) -> DataFrame:
     order = W.partitionBy("query_id").orderBy("score", "vec_id")
     return found.distinct().withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
@@ -152,6 +195,7 @@ def nearest_neighbours(
     asked = queries.mapInArrow(partial(_file, tables=tables, probes=probes), _FILED)
     found = stored(_best(_in_blocks(asked, filed, k), k), "neighbours")
     short = queries.join(found.filter(F.col("rank") == k), F.col("query_id") == queries["vec_id"], "left_anti")
+    found = _best(found.drop("rank").unionByName(_at_wide_angles(queries, valid, found, k)), k)
     if not short.isEmpty():
         # Everything as one bucket, in blocks.
         whole = [df.select(F.lit(0).alias("at"), F.lit(0).alias("bucket"), "vec_id", "vector") for df in (short, valid)]

@@ -39,6 +39,21 @@ def test_neighbours_and_recall(spark, monkeypatch):
     assert [i for _, i in found[0]] == list(range(900, 910))
 
 
+def test_recall_on_mixed_lengths(spark):
+    rng = np.random.default_rng(4)
+    # Short vectors are nearest to long ones, whatever the angle.
+    lengths = np.where(np.arange(1500) % 2 == 0, 1.0, 0.3)
+    units = rng.normal(size=(1500, 128))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    vectors = {i: v for i, v in enumerate(units * lengths[:, None])}
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()], "vec_id long, embedding array<double>")
+    found = {}
+    for r in neighbours.nearest_neighbours(df, F.col("vec_id") % 30 == 0).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = sum(len(near & {i for _, i in brute_force(vectors, q)}) for q, near in found.items())
+    assert len(found) == 50 and hits / 500 >= 0.9, hits
+
+
 def test_few_and_no_vectors(spark):
     rows = [(i, [float(i + 1), 1.0], "") for i in range(5)]
     df = spark.createDataFrame(rows, SCHEMA)
