@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .functions.names import normalize_columns
-from .operators import cleaning, measures, patterns, profiling, reports, rollup
+from .operators import cleaning, forecast, measures, patterns, profiling, reports, rollup, trend
 from .plans import analyst_sql, dashboard, etl, import_report
 from .schema import (
     EXTRACT_TABLE,
@@ -372,6 +372,21 @@ def incident_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return patterns.incident_concentration(tables.read_incidents(spark, tables_dir))
 
 
+def incident_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents to expect per borough, category and month of the coming year."""
+    return forecast.incident_forecast(_facts(spark, tables_dir))
+
+
+def forecast_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Last year's forecast errors, next to those of repeating the year before."""
+    return forecast.forecast_check(_facts(spark, tables_dir))
+
+
+def trend_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When incidents moved to a lastingly higher or lower level, per borough and category."""
+    return trend.trend_breaks(_facts(spark, tables_dir))
+
+
 # --- dashboard measures -----------------------------------------------------------
 
 
