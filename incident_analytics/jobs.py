@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .functions.names import normalize_columns
-from .operators import cleaning, forecast, measures, patterns, profiling, reports, rollup, trend
+from .operators import cleaning, forecast, measures, patterns, profiling, reports, rollup, segments, trend
 from .plans import analyst_sql, dashboard, etl, import_report
 from .schema import (
     EXTRACT_TABLE,
@@ -387,6 +387,11 @@ def trend_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trend.trend_breaks(_facts(spark, tables_dir))
 
 
+def area_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Small areas in five segments with a similar mix of offences."""
+    return segments.area_segments(tables.read_incidents(spark, tables_dir), tables.read_labels(spark, tables_dir))
+
+
 # --- dashboard measures -----------------------------------------------------------
 
 
