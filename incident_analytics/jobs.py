@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .functions.names import normalize_columns
-from .operators import cleaning, forecast, measures, patterns, profiling, reports, rollup, segments, trend
-from .plans import analyst_sql, dashboard, etl, import_report
+from .operators import cleaning, coverage, forecast, measures, patterns, profiling, repairs, reports, rollup, segments, trend
+from .plans import analyst_sql, conformed, dashboard, etl, import_report, quarantine, relational_model
 from .schema import (
     EXTRACT_TABLE,
     INCIDENTS_TABLE,
@@ -24,7 +24,7 @@ from .schema import (
 )
 from .sources import layers, tables
 from .streaming import incremental
-from .workspace import fresh_path
+from .workspace import fresh_path, stored
 
 # Borough used by the single-borough jobs; its apostrophe must survive.
 SAMPLE_BOROUGH = "St Aldric's Vale"
@@ -392,6 +392,24 @@ def area_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.area_segments(tables.read_incidents(spark, tables_dir), tables.read_labels(spark, tables_dir))
 
 
+def rolling_area_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents and areas reached per borough and category in every twelve months."""
+    sketches = stored(coverage.monthly_area_sketches(_facts(spark, tables_dir)), "area-sketches")
+    return coverage.rolling_area_coverage(sketches)
+
+
+def restore_missing_boroughs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Base rows, those without a borough under the one of their area."""
+    return repairs.restore_missing_boroughs(tables.read_incidents(spark, tables_dir))
+
+
+def label_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed labels closest to those that the dictionary misses."""
+    return repairs.label_suggestions(
+        tables.read_incidents(spark, tables_dir), tables.read_extract(spark, tables_dir), tables.read_labels(spark, tables_dir)
+    )
+
+
 # --- dashboard measures -----------------------------------------------------------
 
 
@@ -502,6 +520,33 @@ def import_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.as_rows()
 
 
+def relational_model_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store calendar, borough, offence and fact tables; returns the facts with their names."""
+    model = relational_model.relational_model_export(
+        spark,
+        tables.read_incidents(spark, tables_dir),
+        tables.read_labels(spark, tables_dir),
+        out_dir or fresh_path(spark, "model"),
+    )
+    return relational_model.with_names(model)
+
+
+def conformed_monthly_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The monthly table with one spelling per name, stored with the list of merged ones."""
+    return conformed.conformed_run(spark, tables.read_incidents(spark, tables_dir), out_dir or fresh_path(spark, "conformed"))
+
+
+def extract_quarantine_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean the landed extract into READY; returns the faulty rows that were set aside."""
+    return quarantine.extract_quarantine_run(
+        spark,
+        tables.read_extract(spark, tables_dir),
+        tables.read_incidents(spark, tables_dir),
+        tables.read_labels(spark, tables_dir),
+        out_dir or fresh_path(spark, "quarantine"),
+    ).set_aside
+
+
 def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole run to READY, then every dashboard table from READY, written and stacked."""
     out_dir = fresh_path(spark, "dashboard")
