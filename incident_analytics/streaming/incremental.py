@@ -7,24 +7,31 @@ table partitioned by batch id.  The current result is the aggregate over all
 deltas, so late rows simply add to earlier cells and nothing is dropped for
 being late.
 
+Finished months of the monthly table are kept as results.  A batch recomputes
+the months that it has rows for, from the deltas of those months, and replaces
+them; all others stay as they are.  Reading the table is a plain scan.
+
 Exactly once: the stream's checkpoint records which files each batch read,
 and a batch that is replayed after a failure rewrites only its own
-``batch_id`` partition (dynamic partition overwrite) with the same rows.  A
-restart therefore neither loses nor double-counts rows, and the result does
-not depend on how files were split into batches.
+``batch_id`` partition (dynamic partition overwrite) with the same rows, then
+its months.  A restart therefore neither loses nor double-counts rows, and the
+result does not depend on how files were split into batches.
 
 Deltas keep the (cell, area) grain, because an exact distinct area count
 cannot be added up from per-batch counts; an area seen again in a later
 batch is counted once when the deltas are combined.
 
 :func:`compact_state` merges the deltas written so far into a snapshot at the
-same grain; readers then take the newest snapshot plus only the deltas of
-later batches (partition pruning on the batch id), so reading stays cheap
-however long the stream runs.  Compaction never removes files.
+same grain; a later batch then combines the newest snapshot with only the deltas
+after it (partition pruning on month and batch id), so that a month stays cheap
+to recompute however long the stream runs.  Compaction never removes files.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,7 +39,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.errors import AnalysisException
 
 from ..operators.ordering import largest_first
-from ..schema import BASE_TO_MONTHLY, INCIDENTS_SCHEMA, MONTHLY_COLUMNS, MONTHLY_KEYS
+from ..schema import BASE_TO_MONTHLY, INCIDENTS_SCHEMA, MONTHLY_COLUMNS, MONTHLY_KEYS, MONTHLY_SCHEMA
 
 DEFAULT_FILE_GLOB = "crime_by_lsoa*.parquet"
 
@@ -46,8 +53,10 @@ _MONTHLY_DELTA_SCHEMA = T.StructType(
         T.StructField("lsoa_code", T.StringType()),
         T.StructField("total_crimes", T.LongType()),
         T.StructField("batch_id", T.LongType()),
+        T.StructField("month", T.LongType()),
     ]
 )
+_RESULT_SCHEMA = T.StructType([*MONTHLY_SCHEMA.fields, T.StructField("month", T.LongType())])
 
 _AREA_DELTA_SCHEMA = T.StructType(
     [
@@ -62,6 +71,10 @@ def _paths(state_dir: str) -> tuple[str, str]:
     return f"{state_dir}/checkpoint", f"{state_dir}/deltas"
 
 
+def _results_dir(state_dir: str) -> str:
+    return f"{state_dir}/months"
+
+
 def _snapshot_dir(state_dir: str) -> str:
     return f"{state_dir}/snapshots"
 
@@ -110,13 +123,18 @@ def _snapshot_schema(schema: T.StructType) -> T.StructType:
 
 
 def _current_state(
-    spark: SparkSession, state_dir: str, schema: T.StructType, last_batch: int | None = None
+    spark: SparkSession,
+    state_dir: str,
+    schema: T.StructType,
+    last_batch: int | None = None,
+    months: list[int] | None = None,
 ) -> DataFrame:
     """Newest snapshot plus the deltas of later batches, at the delta grain.
 
     The newest snapshot's batch id is a scalar subquery, so the choice is
     made inside the plan; without a snapshot every delta is read.  With
-    ``last_batch`` only deltas up to that batch are read.
+    ``last_batch`` only deltas up to that batch are read, and with ``months``
+    only the folders of those months.
     """
     _, deltas_dir = _paths(state_dir)
     deltas = _read_deltas(spark, deltas_dir, schema)
@@ -126,6 +144,8 @@ def _current_state(
     later = deltas.filter(F.col("batch_id") > newest)
     if last_batch is not None:
         later = later.filter(F.col("batch_id") <= F.lit(last_batch))
+    if months is not None:
+        later, snapshots = (df.filter(F.col("month").isin(months)) for df in (later, snapshots))
     return (
         snapshots.filter(F.col("upto") == newest)
         .select(*columns)
@@ -153,25 +173,25 @@ def compact_state(spark: SparkSession, state_dir: str, kind: str = "monthly") ->
         return int(done)
     # Batches the stream writes from now on are left for the next snapshot.
     current = _current_state(spark, state_dir, schema, last_batch=int(newest))
+    path = f"{_snapshot_dir(state_dir)}/upto={newest}"
     if kind == "monthly":
-        merged = current.groupBy(*MONTHLY_KEYS, "lsoa_code").agg(F.sum("total_crimes").alias("total_crimes"))
+        merged = current.groupBy(*MONTHLY_KEYS, "lsoa_code", "month").agg(F.sum("total_crimes").alias("total_crimes"))
+        merged.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(path)
     else:
-        merged = current.distinct()
-    merged.write.mode("overwrite").parquet(f"{_snapshot_dir(state_dir)}/upto={newest}")
+        current.distinct().write.mode("overwrite").parquet(path)
     # Readers only use a snapshot once its marker exists, never a half-written one.
     marker = spark.range(1).select(F.lit(True).alias("complete"))
     marker.coalesce(1).write.mode("overwrite").parquet(f"{_snapshot_commits_dir(state_dir)}/upto={newest}")
     return int(newest)
 
 
-def _write_delta(delta: DataFrame, batch_id: int, deltas_dir: str) -> None:
-    (
-        delta.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(deltas_dir)
-    )
+def _replace_partitions(df: DataFrame, path: str, *partitions: str) -> None:
+    """Write ``df``, replacing only the partitions that it has rows for."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
+
+
+def _write_delta(delta: DataFrame, batch_id: int, deltas_dir: str, *partitions: str) -> None:
+    _replace_partitions(delta.withColumn("batch_id", F.lit(batch_id).cast("bigint")), deltas_dir, "batch_id", *partitions)
 
 
 def monthly_delta(batch: DataFrame) -> DataFrame:
@@ -183,6 +203,29 @@ def monthly_delta(batch: DataFrame) -> DataFrame:
     )
 
 
+def _combined(state: DataFrame) -> DataFrame:
+    """Monthly rows from partial aggregates of any number of batches."""
+    return state.groupBy("month", *MONTHLY_KEYS).agg(
+        F.sum("total_crimes").alias("total_crimes"), F.count_distinct("lsoa_code").alias("qtd_regioes_lsoa")
+    )
+
+
+def write_monthly_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
+    """Add one batch to the deltas and replace the months that it has rows for.
+
+    The months are read from the delta as written, so that a batch is computed
+    once; their number is that of the history at most.
+    """
+    spark, (_, deltas) = batch.sparkSession, _paths(state_dir)
+    month = 12 * F.col("ano") + F.col("mes") - 1
+    _write_delta(monthly_delta(batch).withColumn("month", month).hint("rebalance", "month"), batch_id, deltas, "month")
+    own = _read_deltas(spark, deltas, _MONTHLY_DELTA_SCHEMA).filter(F.col("batch_id") == F.lit(batch_id))
+    touched = [r["month"] for r in own.select("month").distinct().collect()]
+    if touched:
+        changed = _combined(_current_state(spark, state_dir, _MONTHLY_DELTA_SCHEMA, months=touched))
+        _replace_partitions(changed.hint("rebalance", "month"), _results_dir(state_dir), "month")
+
+
 def area_delta(batch: DataFrame) -> DataFrame:
     """One batch's distinct (borough, area) pairs, rows without a code left out."""
     return (
@@ -203,19 +246,20 @@ def _new_areas(batch: DataFrame, batch_id: int, deltas_dir: str) -> DataFrame:
     return new.join(old, same, "left_anti")
 
 
+def _write_area_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
+    _, deltas = _paths(state_dir)
+    _write_delta(_new_areas(batch, batch_id, deltas), batch_id, deltas)
+
+
 def _start(
     stream: DataFrame,
-    make_delta,
+    write_batch: Callable[[DataFrame, int, str], None],
     state_dir: str,
     available_now: bool,
     processing_time: str | None,
 ) -> StreamingQuery:
-    checkpoint, deltas = _paths(state_dir)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _write_delta(make_delta(batch, batch_id, deltas), batch_id, deltas)
-
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    checkpoint, _ = _paths(state_dir)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(partial(write_batch, state_dir=state_dir))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -240,20 +284,12 @@ def start_monthly_rollup_stream(
     stream = read_incident_stream(spark, source_dir, file_glob, max_files_per_trigger).select(
         *BASE_TO_MONTHLY, "value", "lsoa_code"
     )
-    return _start(stream, lambda batch, *_: monthly_delta(batch), state_dir, available_now, processing_time)
+    return _start(stream, write_monthly_batch, state_dir, available_now, processing_time)
 
 
 def read_streamed_monthly(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The monthly table as of the deltas written so far."""
-    frame = _current_state(spark, state_dir, _MONTHLY_DELTA_SCHEMA)
-    return (
-        frame.groupBy(*MONTHLY_KEYS)
-        .agg(
-            F.sum("total_crimes").alias("total_crimes"),
-            F.count_distinct("lsoa_code").alias("qtd_regioes_lsoa"),
-        )
-        .select(*MONTHLY_COLUMNS)
-    )
+    """The monthly table as of the batches written so far: a scan of the kept months."""
+    return _read_deltas(spark, _results_dir(state_dir), _RESULT_SCHEMA).select(*MONTHLY_COLUMNS)
 
 
 def start_areas_stream(
@@ -269,7 +305,7 @@ def start_areas_stream(
     stream = read_incident_stream(spark, source_dir, file_glob, max_files_per_trigger).select(
         "borough", "lsoa_code"
     )
-    return _start(stream, _new_areas, state_dir, available_now, processing_time)
+    return _start(stream, _write_area_batch, state_dir, available_now, processing_time)
 
 
 def read_streamed_areas(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -69,12 +69,33 @@ def test_batch_split_does_not_matter(spark, tmp_path):
 
 
 def test_replayed_batch_is_not_counted_twice(spark, tmp_path):
-    deltas = str(tmp_path / "state" / "deltas")
+    state = str(tmp_path / "state")
     batch = spark.createDataFrame(FIRST, INCIDENTS_SCHEMA)
-    incremental._write_delta(incremental.monthly_delta(batch), 0, deltas)
-    incremental._write_delta(incremental.monthly_delta(batch), 0, deltas)
+    incremental.write_monthly_batch(batch, 0, state)
+    incremental.write_monthly_batch(batch, 0, state)
     expected = rollup.monthly_rollup(batch)
-    assert _sorted(incremental.read_streamed_monthly(spark, str(tmp_path / "state"))) == _sorted(expected)
+    assert _sorted(incremental.read_streamed_monthly(spark, state)) == _sorted(expected)
+
+
+def test_a_batch_replaces_only_its_own_months(spark, tmp_path):
+    state = str(tmp_path / "state")
+    files = lambda: {f for f in incremental.read_streamed_monthly(spark, state).inputFiles() if f.endswith(".parquet")}
+    incremental.write_monthly_batch(spark.createDataFrame(FIRST, INCIDENTS_SCHEMA), 0, state)
+    before = files()
+    incremental.write_monthly_batch(spark.createDataFrame(SECOND, INCIDENTS_SCHEMA), 1, state)
+    # January 2010 is written anew, February 2010 stays, December 2016 is added.
+    assert len(before) == 2 and len(before & files()) == 1 and len(files()) == 3
+    incremental.write_monthly_batch(spark.createDataFrame(THIRD[1:], INCIDENTS_SCHEMA), 2, state)
+    assert len(files()) == 3  # a batch without incidents changes nothing
+
+
+def test_reading_is_a_scan_of_the_kept_months(spark, tmp_path):
+    state = str(tmp_path / "state")
+    incremental.write_monthly_batch(spark.createDataFrame(FIRST, INCIDENTS_SCHEMA), 0, state)
+    table = incremental.read_streamed_monthly(spark, state)
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Aggregate" not in plan
+    assert all("/months/" in f for f in table.inputFiles())
 
 
 def test_no_input_yet_reads_as_empty(spark, tmp_path):
