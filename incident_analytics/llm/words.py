@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
+import xxhash
 
 # A word is a run of ASCII letters, ASCII digits and non-ASCII characters.
 WORD_BYTES = bytes(
@@ -16,6 +17,9 @@ LOWER_WORD_BYTES = bytes(
 )
 
 _BASE = 0x9E3779B97F4A7C15
+# Two different stretches of two letters, of a thousand bytes or more, can have
+# the same polynomial whatever its base; from this length on bytes are hashed one by one.
+LONG_STRETCH = 512
 
 
 def lower_words(text: bytes) -> list[bytes]:
@@ -44,7 +48,8 @@ def stretch_hasher(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.nd
 
     A hash is a polynomial in the bytes.  One running sum over the array gives
     all of them: the sum over a stretch, divided by the power at its start
-    (powers of an odd base have inverses modulo 2**64).
+    (powers of an odd base have inverses modulo 2**64).  The few stretches of
+    ``LONG_STRETCH`` bytes or more are hashed by themselves.
     """
 
     def powers(base: int) -> np.ndarray:
@@ -55,7 +60,14 @@ def stretch_hasher(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.nd
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(powers(_BASE) * (data + np.uint64(1)), out=sums[1:])
     inverse = powers(pow(_BASE, -1, 1 << 64))
-    return lambda starts, ends: mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+
+    def hashes(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        out = mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+        for i in np.flatnonzero(ends - starts >= LONG_STRETCH).tolist():
+            out[i] = xxhash.xxh3_64_intdigest(data[starts[i] : ends[i]].tobytes())
+        return out
+
+    return hashes
 
 
 def split_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
