@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .batches import columns, id_and_text, pieces, record_batch
+from .batches import PIECE_BYTES, columns, id_and_text, pieces, record_batch
 from .words import lower_words, split_words, stretch_hasher
 
 # Labelled documents used for training, the first in hash order, and the
@@ -55,6 +55,20 @@ def word_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return np.stack(slots).astype(np.int64) if len(starts) else np.zeros((len(_PREFIXES), 0), np.int64), starts, ends, counts
 
 
+def _in_pieces(texts: list[bytes]) -> Iterator[list[bytes]]:
+    """The texts in order, about ``PIECE_BYTES`` of them at a time."""
+    piece: list[bytes] = []
+    size = 0
+    for text in texts:
+        piece.append(text)
+        size += len(text)
+        if size >= PIECE_BYTES:
+            yield piece
+            piece, size = [], 0
+    if piece:
+        yield piece
+
+
 def chains(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each word's chain and place in it; chains end with their text or after ``CHAIN`` words."""
     place = np.arange(int(counts.sum())) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -120,7 +134,8 @@ class ToxicityModel:
 
 def blamed_stems(texts: list[bytes], toxic: np.ndarray) -> set[bytes]:
     """Word stems that toxic documents have in common and clean ones lack."""
-    stems = [{w.decode(errors="replace")[:_STEM] for w in lower_words(t)} for t in texts]
+    known: dict[str, str] = {}  # one string for each stem, whatever the number of texts with it
+    stems = [{known.setdefault(s, s) for s in (w.decode(errors="replace")[:_STEM] for w in lower_words(t))} for t in texts]
     there, clean = Counter(), Counter()
     for own, label in zip(stems, toxic):
         (there if label else clean).update(own)
@@ -142,10 +157,12 @@ def fit(texts: list[bytes], toxic: np.ndarray) -> ToxicityModel:
     stems = blamed_stems(own, labels)
     if not stems:
         return model
-    tags = np.array(
-        [label and w.decode(errors="replace")[:_STEM] in stems for t, label in zip(own, labels) for w in lower_words(t)], float
+    tags = np.fromiter(
+        (label and w.decode(errors="replace")[:_STEM] in stems for t, label in zip(own, labels) for w in lower_words(t)), float
     )
-    slots, _, _, counts = word_features(own)
+    features = [(slots.astype(np.int32), counts) for slots, _, _, counts in map(word_features, _in_pieces(own))]
+    slots, counts = (np.concatenate(parts, axis=-1) for parts in zip(*features))
+    del features
     chain, place = chains(counts)
     # All chains with a toxic word, and as many others as four for each of them.
     has = np.bincount(chain, weights=tags) > 0
@@ -167,8 +184,9 @@ def fit(texts: list[bytes], toxic: np.ndarray) -> ToxicityModel:
         slope = seen - joint - 0.01 * model.pairs
         pair_squares = 0.8 * pair_squares + 0.2 * slope**2
         model.pairs += step * slope / np.sqrt(pair_squares + 1e-6)
-    found, _, _, counts = model.words(texts[1::2])
-    x, y = model.evidence(found, counts), toxic[1::2]
+    judged = (model.words(piece) for piece in _in_pieces(texts[1::2]))
+    x = np.concatenate([np.zeros((3, 0)), *(model.evidence(found, counts) for found, _, _, counts in judged)], axis=1)
+    y = toxic[1::2]
     model.document = np.zeros(3)
     for _ in range(30):  # Newton steps, with a weak pull towards zero
         p = 1 / (1 + np.exp(-model.document @ x))
