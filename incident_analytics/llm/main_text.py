@@ -14,6 +14,7 @@ from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,7 +28,7 @@ _MARKUP = re.compile(
     r"|<[!?][^>]*>",
     re.DOTALL,
 )
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+_NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _HIDDEN = {"script", "style", "title", "noscript", "template", "iframe", "svg", "textarea", "select", "button", "object"}
 # A slash that ends a tag, and not a value without quotes.
 _SELF_CLOSED = re.compile(r"(?<!=)(?:^|[\s\"']|(?:^|[\s\"'])[^\s\"'=]+)/\Z")
@@ -39,37 +40,55 @@ _CONTAINERS = {
 }
 _BLOCKS = _CONTAINERS | _HEADINGS | {"p", "li", "dt", "dd", "tr", "pre", "hr", "figcaption", "address", "summary", "caption"}
 _BOILERPLATE_TAGS = {"nav", "header", "footer", "aside", "form", "dialog", "menu"}
+# Of those, the ones that some sites put around a whole page.
+_WRAPPING_TAGS = {"form", "dialog", "menu"}
 _CONTENT_TAGS = {"article", "main"}
-# Words of which the classes, ids and roles of elements without content consist.
+# Words in the classes, ids and roles of elements without content.
 _BOILERPLATE_WORDS = {
-    "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
-    "cookie", "cookies", "footer", "header", "login", "menu", "nav", "navbar", "navigation", "newsletter", "notice",
-    "pagination", "popup", "promo", "promotion", "related", "search", "share", "sidebar", "signup", "social",
-    "sponsor", "sponsored", "subscribe", "toolbar", "widget",
+    "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "commentlist", "comments",
+    "complementary", "consent", "contentinfo", "cookie", "cookies", "copyright", "cta", "discussion", "footer", "gdpr",
+    "header", "login", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pager",
+    "pagination", "popup", "promo", "promotion", "recommended", "related", "replies", "respond", "search", "share",
+    "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
-# Words that may stand beside those without changing what a name says.
-_PLACES = {
-    "area", "bar", "bottom", "box", "container", "content", "global", "inner", "left", "links", "list", "main", "page",
-    "primary", "right", "secondary", "section", "site", "sub", "top", "wrap", "wrapper",
-}
-
-# Costs and edges, in one unit.
-_INSIDE_BOILERPLATE = -8.0
-_NAMED_BOILERPLATE = -3.0
-_INSIDE_CONTENT = 5.0
+# Words that name an article or a part of it.
+_CONTENT_WORDS = {"article", "body", "content", "entry", "main", "post", "story", "text"}
+# A name with one of these tells of something elsewhere on the page: ``with-sidebar``.
+_ELSEWHERE = {"with", "has", "no", "without"}
+_WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+_SENTENCE_END = re.compile(r"[.!?:\u2026\u3002\uff01\uff1f][\"'\u00bb\u201c\u201d\u2019)\]]*\Z")
+
+# What each feature of a block adds to the cost of calling it boilerplate, and
+# the capacities of edges, in one unit.
+_PLACES = {"boilerplate": -9.0, "named": -7.0, "content": 5.0, "likely": 1.5, "": 0.0}
+_BESIDE_ARTICLE = -4.0
+_ANY_BLOCK = -0.3
+_PER_100_CHARS, _MOST_FOR_LENGTH = 1.0, 3.0
+_SENTENCE = 0.6
+_KINDS = {"h1": 2.5, "p": 0.6} | dict.fromkeys(_HEADINGS - {"h1"}, 0.4)
 _MOSTLY_LINKS = -2.5
-_SHORT = -0.5
-_PER_100_CHARS = 1.0
 _NEXT_BLOCK = 0.4
+_NEXT_PLACE = 0.1
 _SAME_ELEMENT = 0.8
 
 
 @dataclass
 class _Element:
+    """An element that holds blocks, and what its own tag and names say.
+
+    ``chars``, ``heading`` and ``articles`` count what is inside: text outside
+    links, whether the first ``h1`` is, and elements that say they are articles.
+    """
+
     tag: str
-    boilerplate: bool
-    named: bool
-    content: bool
+    parent: _Element | None = None
+    named: bool = False
+    article: bool = False
+    likely: bool = False
+    chars: int = 0
+    heading: bool = False
+    articles: int = 0
+    place: str = ""
     last_block: int = -1
 
 
@@ -77,56 +96,88 @@ class _Element:
 class Block:
     text: str
     linked: int
+    kind: str
     element: _Element
     edges: dict[int, float] = field(default_factory=dict)
 
-    def cost(self) -> float:
-        """What it costs to call the block boilerplate; negative: to call it content."""
-        if self.element.boilerplate:
-            return _INSIDE_BOILERPLATE
-        size = len(self.text)
-        links = _MOSTLY_LINKS if self.linked * 2 > size else 0.0
-        place = _NAMED_BOILERPLATE if self.element.named else _INSIDE_CONTENT if self.element.content else 0.0
-        return _SHORT + min(size / 100 * _PER_100_CHARS, 3.0) + links + place
+    def cost(self, beside_article: bool) -> float:
+        """What it costs to call the block boilerplate; negative: to call it content.
+
+        ``beside_article`` says that the page has an article elsewhere, which
+        speaks against all but its title.
+        """
+        size, place = len(self.text), self.element.place
+        cost = _ANY_BLOCK + _PLACES[place] + _KINDS.get(self.kind, 0.0)
+        cost += min(size / 100 * _PER_100_CHARS, _MOST_FOR_LENGTH)
+        cost += _SENTENCE if _SENTENCE_END.search(self.text) else 0.0
+        cost += _MOSTLY_LINKS if self.linked * 2 > size else 0.0
+        return cost + (_BESIDE_ARTICLE if beside_article and place in ("", "likely") and self.kind != "h1" else 0.0)
 
 
-def _names_boilerplate(name: str) -> bool:
-    """Whether a whole name says so: ``site-footer`` does, ``with-sidebar`` does not."""
-    words = set(re.findall(r"[a-z0-9]+", name))
-    return not words.isdisjoint(_BOILERPLATE_WORDS) and words <= _BOILERPLATE_WORDS | _PLACES
+def _names_boilerplate(words: set[str]) -> bool:
+    """Whether a name says so: ``site-footer`` does; ``with-sidebar`` and ``entry-header`` do not."""
+    said = words & _BOILERPLATE_WORDS
+    return bool(said) and words.isdisjoint(_ELSEWHERE) and not (said == {"header"} and words & (_CONTENT_WORDS - {"main"}))
 
 
 def _opened(tag: str, attributes: str, parent: _Element) -> _Element:
-    """The element's own names count most, then whether it is an article, then what holds it."""
-    names = [n for found in _NAMES.findall(attributes) for n in "".join(found).lower().split()]
+    names = [
+        {word.lower() for word in _WORDS.findall(name)} for found in _NAMES.findall(attributes) for name in "".join(found).split()
+    ]
     named = tag != "body" and any(map(_names_boilerplate, names))
-    content = tag in _CONTENT_TAGS
-    return _Element(
-        tag,
-        parent.boilerplate or tag in _BOILERPLATE_TAGS,
-        named or (parent.named and not content),
-        parent.content or content,
-    )
+    article = not named and (tag in _CONTENT_TAGS or any(words in ({"article"}, {"main"}) for words in names))
+    likely = not named and any(words & _CONTENT_WORDS and words.isdisjoint(_ELSEWHERE) for words in names)
+    return _Element(tag, parent, named, article, likely, articles=int(article))
+
+
+def _place(elements: list[_Element]) -> None:
+    """Decide for each element, parents first, what kind of place it is.
+
+    The name of an element counts for nothing where it wraps the page: where
+    all articles are inside or, on a page without any, the main heading and
+    most of the text.
+    """
+    page = elements[0]
+    for e in reversed(elements[1:]):
+        e.parent.chars += e.chars
+        e.parent.heading |= e.heading
+        e.parent.articles += e.articles
+    for e in elements[1:]:
+        around = e.articles == page.articles if page.articles else e.heading and 2 * e.chars > page.chars
+        above = e.parent.place
+        tagged = e.tag in _BOILERPLATE_TAGS and not (around and e.tag in _WRAPPING_TAGS)
+        if above == "boilerplate" or (tagged and not (e.tag == "header" and above == "content")):
+            e.place = "boilerplate"
+        elif above == "named" or (e.named and not around):
+            e.place = "named"
+        elif above == "content" or e.article:
+            e.place = "content"
+        else:
+            e.place = "likely" if e.likely else above
 
 
 def blocks(html: str) -> list[Block]:
     """The page's blocks in order, with edges to the blocks they stand near."""
     found: list[Block] = []
-    stack = [_Element("", False, False, False)]
+    elements = [_Element("")]
+    stack = elements[:]
     text: list[str] = []
     at = linked = 0
-    in_link = False
+    in_link = headed = False
+    kind = ""
 
     def finish() -> None:
-        nonlocal linked
+        nonlocal linked, headed
         words = " ".join("".join(text).split())
         if words:
-            block, place = Block(words, linked, stack[-1]), len(found)
-            if found:
-                block.edges[place - 1] = _NEXT_BLOCK
-            if stack[-1].last_block >= 0:
-                block.edges[stack[-1].last_block] = block.edges.get(stack[-1].last_block, 0) + _SAME_ELEMENT
-            stack[-1].last_block = place
+            element = stack[-1]
+            block = Block(words, linked, kind, element)
+            if element.last_block >= 0:
+                block.edges[element.last_block] = _SAME_ELEMENT
+            element.last_block = len(found)
+            element.chars += max(0, len(words) - linked)
+            if kind == "h1" and not headed:
+                element.heading = headed = True
             found.append(block)
         text.clear()
         linked = 0
@@ -152,17 +203,23 @@ def blocks(html: str) -> list[Block]:
             in_link = not closes
         elif tag in _BLOCKS:
             finish()
+            kind = "" if closes else tag
             if tag in _CONTAINERS and closes:
                 if tag in {e.tag for e in stack}:
                     while stack.pop().tag != tag:
                         pass
             elif tag in _CONTAINERS:
                 stack.append(_opened(tag, mark["attributes"], stack[-1]))
+                elements.append(stack[-1])
         elif tag in ("br", "td", "th", "img"):
             text.append(" ")
         mark = _MARKUP.search(html, at)
     read(len(html))
     finish()
+    _place(elements)
+    for i, (before, block) in enumerate(pairwise(found)):
+        same = before.element.place == block.element.place
+        block.edges[i] = block.edges.get(i, 0) + (_NEXT_BLOCK if same else _NEXT_PLACE)
     return found
 
 
@@ -212,7 +269,11 @@ def minimum_cut(costs: list[float], edges: list[dict[int, float]]) -> set[int]:
 def main_text(html: str) -> str:
     """The page's content, a line for each block."""
     found = blocks(html)
-    kept = minimum_cut([b.cost() for b in found], [b.edges for b in found])
+    chars = dict.fromkeys(_PLACES, 0)
+    for b in found:
+        chars[b.element.place] += len(b.text)
+    beside = chars["content"] > chars[""] + chars["likely"]
+    kept = minimum_cut([b.cost(beside) for b in found], [b.edges for b in found])
     return "\n".join(b.text for i, b in enumerate(found) if i in kept)
 
 

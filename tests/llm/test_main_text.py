@@ -58,3 +58,36 @@ def test_self_closed_icons_hide_nothing():
     for icon in ('<svg class="icon"/>', "<svg/>", "<svg hidden/>", '<svg width=3 class="icon" />'):
         page = f"{icon}<article><p>{text}</p></article><svg class=a/b/><text>drawn</text></svg>"
         assert main_text.main_text(page) == text
+
+
+SENTENCES = "What the page is about, told in a sentence or two. " * 3
+
+
+def test_layouts_without_an_article_element_keep_short_blocks():
+    body = f"<div><p>{SENTENCES}</p><p>{SENTENCES}</p></div>"
+    menu = '<ul class="menu"><li><a href="/">Home</a></li><li>Help</li></ul>'
+    foot = '<div class="site-footer"><p>Some imprint that goes on for a while.</p></div>'
+    text = SENTENCES.strip()
+    for page, wanted in [
+        (f'{menu}<div class="title"><h1>Fish and chips</h1></div>{body}{foot}', ["Fish and chips", text, text]),
+        (f"{menu}{body}<div><p>It ends here.</p></div>{foot}", [text, text, "It ends here."]),
+        (f'{menu}<div id="content"><h2>Fish</h2><p>Fried.</p><p>With chips.</p></div>{foot}', ["Fish", "Fried.", "With chips."]),
+        (f'<form id="page">{menu}<h1>Fish</h1>{body}{foot}</form>', ["Fish", text, text]),
+        (f'<div class="layout-sidebar">{menu}<h1>Fish</h1>{body}{foot}</div>', ["Fish", text, text]),
+    ]:
+        assert main_text.main_text(page).split("\n") == wanted
+
+
+def test_boilerplate_inside_an_article_goes():
+    for names in (
+        'class="comment-thread"', 'class="newsletter-cta"', 'class="ad-slot"', 'id="user-comments"', 'class="adSlot"', "id=comments",
+        'role="complementary"',
+    ):
+        for inner in ("Short.", SENTENCES * 5, f"<article><p>{SENTENCES}</p></article>"):
+            page = f"<article><header><h1>Fish</h1></header><p>{SENTENCES}</p><div {names}><p>{inner}</p><p>{inner}</p></div><p>End</p></article>"
+            assert main_text.main_text(page).split("\n") == ["Fish", SENTENCES.strip(), "End"]
+
+
+def test_text_beside_the_article_goes_but_for_its_title():
+    page = f"<body><h1>Fish</h1><div>{SENTENCES}</div><article><p>{SENTENCES * 3}</p></article><section><p>More to read.</p></section>"
+    assert main_text.main_text(page).split("\n") == ["Fish", (SENTENCES * 3).strip()]
