@@ -16,6 +16,7 @@ group of their own, so no group outgrows a task and no link is lost.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import combinations
@@ -32,6 +33,9 @@ from .components import connected_components
 SHINGLE_WORDS = 3
 RADIUS = 3
 SEED = 42
+# Bytes of a text cut into words at once, and hashes held before their bits are counted.
+SLICE_BYTES = 1_000_000
+HELD_HASHES = 200_000
 # Members of a shard that meet in one group; larger shards are cut into parts.
 SHARD_PART = 2_000
 # Fingerprints whose trees are built and searched together in a task.
@@ -39,34 +43,58 @@ FOREST_ROWS = 100_000
 # Pairs of query and node held at once during a search.
 SEARCH_PAIRS = 500_000
 
+_SPACE = re.compile(rb"[\x20\x09-\x0D]")
 _FINGERPRINTS = columns("doc_id long, fingerprint long")
 _LINKS = columns("a long, b long")
 
 
+def _shingle_hashes(text: bytes, size: int) -> Iterator[list[int]]:
+    """XXH64 of a text's shingles, those of about ``SLICE_BYTES`` at a time."""
+    words: list[bytes] = []
+    at, found = 0, False
+    while at < len(text):
+        space = _SPACE.search(text, at + SLICE_BYTES)
+        end = space.start() if space else len(text)
+        words += text[at:end].lower().split()  # bytes.lower changes A-Z only
+        at = end
+        if len(words) >= size:
+            yield [xxhash.xxh64_intdigest(s, SEED) for s in map(b" ".join, zip(*(words[k:] for k in range(size))))]
+            found = True
+            del words[: len(words) - size + 1]
+    if words and not found:
+        yield [xxhash.xxh64_intdigest(b" ".join(words), SEED)]
+
+
 def simhash(texts: list[bytes], shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
     """Fingerprints of texts: each bit is the majority over the shingles' XXH64 hashes.
 
     Words are runs of anything but ASCII white space, A-Z lower-cased.  A text
     of fewer words than a shingle is one shingle; one without words gets 0.
+    However long a text is, only the hashes of a slice of it are held.
     """
+    counts, ones = np.zeros(len(texts), np.int64), np.zeros((len(texts), 64), np.int64)
     hashes: list[int] = []
-    counts = np.zeros(len(texts), np.int64)
-    digest = xxhash.xxh64_intdigest
+    owners: list[int] = []
+    starts: list[int] = []
+
+    def add() -> None:
+        if hashes:
+            bits = np.unpackbits(np.array(hashes, np.uint64).view(np.uint8).reshape(-1, 8), axis=1)
+            # A text stands once at most among the owners.
+            ones[owners] += np.add.reduceat(bits, starts, axis=0, dtype=np.int64)
+            counts[owners] += np.diff(np.append(starts, len(hashes)))
+        for held in (hashes, owners, starts):
+            held.clear()
+
     for i, text in enumerate(texts):
-        words = text.lower().split()  # bytes.lower changes A-Z only
-        if words:
-            shifted = [words[k:] for k in range(shingle_words)] if len(words) > shingle_words else [[w] for w in words]
-            before = len(hashes)
-            hashes += [digest(s, SEED) for s in map(b" ".join, zip(*shifted))]
-            counts[i] = len(hashes) - before
-    out = np.zeros(len(texts), np.uint64)
-    full = counts > 0
-    if full.any():
-        bits = np.unpackbits(np.array(hashes, np.uint64).view(np.uint8).reshape(-1, 8), axis=1)
-        starts = (np.cumsum(counts) - counts)[full]
-        ones = np.add.reduceat(bits, starts, axis=0, dtype=np.int64)
-        out[full] = np.packbits(ones * 2 > counts[full, None], axis=1).view(np.uint64).ravel()
-    return out
+        for found in _shingle_hashes(text, shingle_words):
+            if len(hashes) >= HELD_HASHES or (owners and owners[-1] == i):
+                add()
+            owners.append(i)
+            starts.append(len(hashes))
+            hashes += found
+    add()
+    return np.packbits(ones * 2 > counts[:, None], axis=1).view(np.uint64).ravel()
 
 
 def _fingerprint_batches(batches: Iterable[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:

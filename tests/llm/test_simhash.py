@@ -89,3 +89,14 @@ def test_components_of_chains_stars_and_loops(spark):
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     expected = {i: 0 for i in range(31)} | {i: 100 for i in range(100, 160)} | {300: 300, 301: 300}
     assert got == expected
+
+
+def test_slices_of_a_text_count_as_one(monkeypatch):
+    rng = random.Random(9)
+    texts = [" ".join(rng.choices(["a", "Bc", "def", "\t", "x" * 40], k=k)) for k in (0, 1, 2, 3, 4, 50, 300)] + [" \n ", "one "]
+    expected = [plain_fingerprint(t) for t in texts]
+    for slice_bytes, held in ((1, 1), (7, 30), (50, 1_000)):
+        monkeypatch.setattr(simhash, "SLICE_BYTES", slice_bytes)
+        monkeypatch.setattr(simhash, "HELD_HASHES", held)
+        assert simhash.simhash([t.encode() for t in texts]).tolist() == expected
+    assert len(simhash.simhash([])) == 0
