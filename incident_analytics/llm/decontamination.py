@@ -13,12 +13,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .batches import columns, id_and_text, pieces, record_batch, stored
@@ -32,8 +32,11 @@ BENCHMARK_BYTES = 4_000_000
 # Places followed up at once in a shard.
 PLACES = 2_000_000
 
-_INDEX = columns("doc_ids longs, doc_words longs, terms longs, posting_ends ints, postings ints")
-_HITS = columns("doc_id long, n_words long, n_hit long, n_near long, item_ids longs")
+_SHARD = columns("doc_ids longs, doc_words longs, terms longs, posting_ends ints, postings ints")
+_MATCHES = columns(
+    "shard long, place long, doc_id long, n_words long, item_ids longs,"
+    " hit_starts longs, hit_ends longs, any_starts longs, any_ends longs"
+)
 
 
 def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,12 +50,13 @@ def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), pa.array(x).cast(t))
             for x, t in zip(lists, (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32()))
         ]
-        yield record_batch(_INDEX, *arrays)
+        yield record_batch(_SHARD, *arrays)
 
 
 def positional_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The index of all words of ``docs``, written to the shared folder."""
-    return stored(id_and_text(docs, id_col, text_col).mapInArrow(_shards, _INDEX), "positional-index")
+    shards = id_and_text(docs, id_col, text_col).mapInArrow(_shards, _SHARD)
+    return stored(shards.select(F.monotonically_increasing_id().alias("shard"), "*"), "positional-index")
 
 
 @dataclass
@@ -132,56 +136,89 @@ class Shard:
             yield known[row], start, exact
 
 
-def _covered(size: int, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    edges = np.bincount(starts, minlength=size + 1) - np.bincount(starts + lengths, minlength=size + 1)
-    return np.cumsum(edges[: size + 1])[:size] > 0
+def _spans(size: int, edges: np.ndarray, text_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Stretches of covered places, cut at the ends of texts; ``edges`` has the matches that begin less those that end."""
+    inside = np.concatenate(([False], np.cumsum(edges[:size]) > 0, [False]))
+    first = inside[1:] & ~inside[:-1]
+    last = inside[:-1] & ~inside[1:]
+    cuts = text_ends[inside[text_ends] & inside[text_ends + 1]]
+    first[cuts] = last[cuts] = True
+    return np.flatnonzero(first), np.flatnonzero(last)
 
 
-def _search(batches: Iterable[pa.RecordBatch], parts: list[Broadcast], size: int, slack: int) -> Iterator[pa.RecordBatch]:
-    """Hits of all parts of the benchmark in each shard; windows of one part are held at a time."""
-    windows = Windows.of(parts[0].value, size)
-    held = 0
+def _search(batches: Iterable[pa.RecordBatch], part: Broadcast, size: int, slack: int) -> Iterator[pa.RecordBatch]:
+    """Matches of one part of the benchmark in each text of each shard, marked as they are found."""
+    windows = Windows.of(part.value, size)
     for batch in batches:
-        shards = []
         for i in range(batch.num_rows):
-            doc_ids, doc_words, *lists = (c[i].values for c in batch.columns)
-            counts = np.asarray(doc_words)
-            hit, near = np.zeros((2, int(counts.sum())), bool)
-            shards.append((doc_ids, counts, Shard(counts, *(np.asarray(x) for x in lists)), hit, near, []))
-        # The part still held comes first.
-        for part in sorted(range(len(parts)), key=lambda p: p != held):
-            if part != held:
-                windows, held = Windows.of(parts[part].value, size), part
-            for _, counts, shard, hit, near, pairs in shards:
-                found = [(np.zeros(0, np.int64),) * 2 + (np.zeros(0, bool),), *shard.search(windows, slack)]
-                window, start, exact = (np.concatenate(x) for x in zip(*found))
+            shard_id, doc_ids, doc_words, *lists = (c[i] for c in batch.columns)
+            counts = np.asarray(doc_words.values)
+            ends, total = np.cumsum(counts), int(counts.sum())
+            marks = np.zeros((2, total + 1), np.int32)
+            pairs = [np.zeros((2, 0), np.int64)]
+            for window, start, exact in Shard(counts, *(np.asarray(x.values) for x in lists)).search(windows, slack):
                 lengths = windows.lengths[window]
-                hit |= _covered(len(hit), start[exact], lengths[exact])
-                # A proximity match may reach over the end of the last text by its slack.
-                near |= _covered(len(near), start, lengths)
-                text = np.searchsorted(np.cumsum(counts), start[exact], side="right")
+                for edges, rows in zip(marks, (exact, slice(None))):
+                    edges += np.bincount(start[rows], minlength=total + 1).astype(np.int32)
+                    edges -= np.bincount((start + lengths)[rows], minlength=total + 1).astype(np.int32)
+                text = np.searchsorted(ends, start[exact], side="right")
                 pairs.append(np.unique(np.stack((text, windows.items[window[exact]])), axis=1))
-        for doc_ids, counts, _, hit, near, pairs in shards:
-            ends = np.append(0, np.cumsum(counts))
-            n_hit, n_near = (np.diff(np.append(0, np.cumsum(x))[ends]) for x in (hit, near & ~hit))
             texts, ids = np.unique(np.concatenate(pairs, axis=1), axis=1)
-            offsets = np.searchsorted(texts, np.arange(len(counts) + 1)).astype(np.int32)
-            items = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
-            yield record_batch(_HITS, doc_ids, counts, n_hit, n_near, items)
+            found = [_per_text(texts, ids, len(counts))]
+            for edges in marks:
+                first, last = _spans(total, edges, ends)
+                text = np.searchsorted(ends, first, side="right")
+                found += [_per_text(text, x, len(counts)) for x in (first, last)]
+            yield record_batch(_MATCHES, np.full(len(counts), shard_id.as_py()), np.arange(len(counts)), doc_ids.values, counts, *found)
 
 
-def _parts(items: DataFrame) -> list[Broadcast]:
-    """The benchmark's items in parts of about ``BENCHMARK_BYTES``, sent to the tasks; at least one part."""
-    context, parts = items.sparkSession.sparkContext, []
+def _per_text(texts: np.ndarray, values: np.ndarray, n: int) -> pa.ListArray:
+    """A list for each of ``n`` texts of the values that belong to it; ``texts`` ascends."""
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(texts, np.arange(n + 1)).astype(np.int32)), pa.array(values))
+
+
+def _parts(items: DataFrame) -> Iterator[list[tuple[int, bytes]]]:
+    """The benchmark's items in parts of about ``BENCHMARK_BYTES``, one at a time; at least one part."""
     part: list[tuple[int, bytes]] = []
     size = 0
     for row in items.toLocalIterator():
         if part and size + len(row.text) > BENCHMARK_BYTES:
-            parts.append(context.broadcast(part))
+            yield part
             part, size = [], 0
         part.append((row.doc_id, bytes(row.text)))
         size += len(row.text)
-    return [*parts, context.broadcast(part)]
+    yield part
+
+
+def _n_covered(starts: Column, ends: Column) -> Column:
+    """How many places lie in at least one of the stretches."""
+    spans = F.array_sort(F.arrays_zip(starts.alias("start"), ends.alias("end")))
+    none = F.lit(0).cast("long")
+    return F.aggregate(
+        spans,
+        F.struct(none.alias("n"), none.alias("reached")),
+        lambda done, x: F.struct(
+            (done["n"] + F.greatest(none, x["end"] - F.greatest(x["start"], done["reached"]))).alias("n"),
+            F.greatest(done["reached"], x["end"]).alias("reached"),
+        ),
+        lambda done: done["n"],
+    )
+
+
+def _all_matches(index: DataFrame, items: DataFrame, window_words: int, slack: int) -> DataFrame:
+    """Matches per text.  Parts after the first are searched one by one, so that only one is ever in a task."""
+    context, found = index.sparkSession.sparkContext, []
+    parts = _parts(items)
+    part = next(parts)
+    while part is not None:
+        sent, part = context.broadcast(part), next(parts, None)
+        matches = index.mapInArrow(partial(_search, part=sent, size=window_words, slack=slack), _MATCHES)
+        if part is None and not found:
+            return matches
+        found.append(stored(matches, "benchmark-matches"))
+        sent.unpersist()
+    every = [F.flatten(F.collect_list(c)).alias(c) for c in _MATCHES.names[4:]]
+    return reduce(DataFrame.unionByName, found).groupBy("shard", "place", "doc_id", "n_words").agg(*every)
 
 
 def benchmark_hits(
@@ -198,11 +235,18 @@ def benchmark_hits(
     matches of a window and ``n_near`` further words where a window's three
     rarest words stand within ``slack`` words of their order; ``item_ids``
     lists the items matched exactly.  An item of fewer words than a window is
-    one window; items without words or id match nothing.  The benchmark's text
-    goes to every task, and is searched part by part where it is large.
+    one window; items without words or id match nothing.  A benchmark of more
+    than ``BENCHMARK_BYTES`` is searched in parts, a pass over the index each.
     """
     items = id_and_text(benchmark, item_col, text_col).filter("doc_id is not null").distinct()
-    return index.mapInArrow(partial(_search, parts=_parts(items), size=window_words, slack=slack), _HITS)
+    n_hit = _n_covered(F.col("hit_starts"), F.col("hit_ends"))
+    # Every exact match is a proximity match too.
+    n_any = _n_covered(F.col("any_starts"), F.col("any_ends"))
+    return (
+        _all_matches(index, items, window_words, slack)
+        .select("doc_id", "n_words", n_hit.alias("n_hit"), n_any.alias("n_any"), F.array_sort(F.array_distinct("item_ids")).alias("item_ids"))
+        .select("doc_id", "n_words", "n_hit", (F.col("n_any") - F.col("n_hit")).alias("n_near"), "item_ids")
+    )
 
 
 def without_hits(docs: DataFrame, hits: DataFrame, id_col: str = "doc_id") -> DataFrame:
