@@ -29,6 +29,8 @@ WINDOW_WORDS = 10
 SLACK = 3
 # Bytes of benchmark text searched at once; a larger benchmark is dealt to parts.
 BENCHMARK_BYTES = 4_000_000
+# Shards in a file of the index, which are written and read together.
+FILE_SHARDS = 8
 # Places followed up at once in a shard.
 PLACES = 2_000_000
 
@@ -56,7 +58,7 @@ def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def positional_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The index of all words of ``docs``, written to the shared folder."""
     shards = id_and_text(docs, id_col, text_col).mapInArrow(_shards, _SHARD)
-    return stored(shards.select(F.monotonically_increasing_id().alias("shard"), "*"), "positional-index")
+    return stored(shards.select(F.monotonically_increasing_id().alias("shard"), "*"), "positional-index", FILE_SHARDS)
 
 
 @dataclass

@@ -78,3 +78,11 @@ def test_empty_tables_and_oversized_benchmark(spark, monkeypatch):
     more = items.union(spark.createDataFrame([(2, "b"), (3, "c")], ITEMS))
     hits = decontamination.benchmark_hits(index, more).first()
     assert (hits.n_hit, hits.item_ids) == (2, [1, 2])
+
+
+def test_few_shards_share_a_file_of_the_index(spark, monkeypatch):
+    monkeypatch.setattr("incident_analytics.llm.batches.PIECE_BYTES", 100)
+    docs = spark.createDataFrame([(i, "some words of a text " * 10, None) for i in range(40)], DOCS).coalesce(1)
+    index = decontamination.positional_index(docs)
+    per_file = [r["count"] for r in index.groupBy("_metadata.file_path").count().collect()]
+    assert sum(per_file) == index.count() and max(per_file) <= 8
