@@ -124,3 +124,16 @@ def test_approximate_counts_within_bounds(spark, folder):
     assert (est.first_year, est.last_year) == (scope.first_year, scope.last_year)
     for exact_n, est_n in ((scope.boroughs, est.boroughs_estimate), (scope.lsoas, est.lsoas_estimate)):
         assert abs(est_n - exact_n) <= (2 if exact_n < 100 else 0.05 * exact_n)
+
+
+def test_quality_report_shuffles_no_labels(spark):
+    rows = [
+        ("E1", None, "a", "b", 1, 2016, 1), (None, "E1", "a", "b", 1, 2016, 1), ("E1", None, "a", "b", 1, 2016, 1),
+        ("E1", "x", "ab", "", 0, 2016, 1), ("E1", "x", "a", "b", -3, 2016, 2), ("E1", "x", "a", "b", None, 2016, 2),
+        ("E1", "x", None, "b", 2016, 2, 2016), ("E1", "x", None, "b", 2016, 2016, 2),
+    ]
+    report = rollup.base_quality_report(spark.createDataFrame(rows, BASE_DDL))
+    assert tuple(report.first()) == (8, 5, 1, 1, 1, 1, 2, 2, 1)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    shuffled = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffled and not any(name in line for line in shuffled for name in ("borough", "category", "lsoa"))
