@@ -29,12 +29,13 @@ class Template(NamedTuple):
 
 # Phrases that stand for a licence by themselves.
 BASE = (
-    Template("mit", "the mit license", "released under the mit license"),
+    Template("mit", "under the mit license", "released under the mit license"),
     Template("apache-2", "apache license version 2", "licensed under the apache license version 2 0"),
     Template("cc-by-nc", "cc by nc", "licensed under cc by nc 4 0"),
 )
 # Further licences, by the wording of their notices.
 FURTHER = (
+    Template("mit", "the mit license", "released under the mit license"),
     Template("gpl-3", "gnu general public license version 3", "licensed under the gnu general public license version 3"),
     Template("gpl-2", "gnu general public license version 2", "licensed under the gnu general public license version 2"),
     Template("lgpl", "gnu lesser general public license", "under the terms of the gnu lesser general public license"),
