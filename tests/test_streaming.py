@@ -139,3 +139,18 @@ def test_area_compaction_keeps_the_result(spark, tmp_path):
     incremental.start_areas_stream(spark, str(source), state, available_now=True).awaitTermination()
     expected = reports.areas_per_borough(spark.createDataFrame(FIRST + SECOND + THIRD + FIRST, INCIDENTS_SCHEMA))
     assert [tuple(r) for r in incremental.read_streamed_areas(spark, state).collect()] == [tuple(r) for r in expected.collect()]
+
+
+def test_state_is_aggregated_in_small_splits(spark, scratch, monkeypatch):
+    setting = "spark.sql.files.maxPartitionBytes"
+    before, seen, write = spark.conf.get(setting), [], incremental._replace_partitions
+
+    def watched(df, path, *partitions):
+        seen.append(int(df.sparkSession.conf.get(setting).rstrip("b")))
+        write(df, path, *partitions)
+
+    monkeypatch.setattr(incremental, "_replace_partitions", watched)
+    incremental.write_monthly_batch(spark.createDataFrame(SECOND[:1], INCIDENTS_SCHEMA), 0, scratch)
+    assert len(seen) == 2 and seen[-1] <= 8 << 20
+    assert spark.conf.get(setting) == before
+    assert [r.total_crimes for r in incremental.read_streamed_monthly(spark, scratch).collect()] == [4]
