@@ -114,10 +114,11 @@ def _nearest(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
 def _in_blocks(queries: DataFrame, filed: DataFrame, k: int) -> DataFrame:
     """Compare queries with the vectors filed under the same table and bucket, block by block."""
     key = ["at", "bucket", "block"]
-    # One row for each bucket of each table, however many vectors there are.
+    # One row for each bucket of each table, however many vectors there are.  Without
+    # the hint Spark may broadcast the queries instead, with a vector for every probe.
     sizes = filed.groupBy("at", "bucket").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
     both = [
-        df.join(sizes, ["at", "bucket"]).select(*[F.col(c).alias(c) for c in ("at", "bucket", "vec_id", "vector")], block.alias("block"))
+        df.join(F.broadcast(sizes), ["at", "bucket"]).select(*[F.col(c).alias(c) for c in ("at", "bucket", "vec_id", "vector")], block.alias("block"))
         for df, block in (
             (queries, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))),
             (filed, F.pmod(F.hash("vec_id"), F.col("blocks"))),
@@ -129,8 +130,12 @@ def _in_blocks(queries: DataFrame, filed: DataFrame, k: int) -> DataFrame:
 
 def _length(vector: Column) -> Column:
     """Euclidean length, scaled so that squares stay finite."""
-    most = F.array_max(F.transform(vector, F.abs))
-    return most * F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + (x / most) * (x / most)))
+
+    def scaled(most: Column) -> Column:
+        return most * F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + (x / most) * (x / most)))
+
+    # As an element, the largest value is computed once and not for every other value.
+    return F.transform(F.array(F.array_max(F.transform(vector, F.abs))), scaled)[0]
 
 
 def _band(length: Column) -> Column:

@@ -60,3 +60,14 @@ def test_few_and_no_vectors(spark):
     got = neighbours.nearest_neighbours(df, F.col("vec_id") == 0).orderBy("rank").collect()
     assert [(r.vec_id, r.score) for r in got] == [(1, 1.0), (2, 2.0), (3, 3.0), (4, 4.0)]
     assert neighbours.nearest_neighbours(df.limit(0), F.lit(True)).collect() == []
+
+
+def test_only_bucket_sizes_are_broadcast(spark, capsys):
+    filed = spark.createDataFrame([(0, 1, i, [1.0, float(i)]) for i in range(5)], "at int, bucket int, vec_id long, vector array<double>")
+    found = neighbours._in_blocks(filed.filter("vec_id = 0"), filed, 2)
+    assert [r.vec_id for r in found.orderBy("score").collect()] == [1, 2]
+    capsys.readouterr()
+    found.explain("extended")
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    joins = [line for line in plan.splitlines() if "Join Inner" in line]
+    assert len(joins) == 2 and all("rightHint=(strategy=broadcast)" in line for line in joins)
