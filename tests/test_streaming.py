@@ -154,3 +154,12 @@ def test_state_is_aggregated_in_small_splits(spark, scratch, monkeypatch):
     assert len(seen) == 2 and seen[-1] <= 8 << 20
     assert spark.conf.get(setting) == before
     assert [r.total_crimes for r in incremental.read_streamed_monthly(spark, scratch).collect()] == [4]
+
+
+def test_source_files_are_read_in_small_splits(spark):
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    own = incremental._source_session(spark)
+    assert int(own.conf.get(setting)) <= 8 << 20 and spark.conf.get(setting) == before
+    # All else is as the caller set it.
+    assert {k: v for k, v in own.conf.getAll.items() if k != setting} == {k: v for k, v in spark.conf.getAll.items() if k != setting}
