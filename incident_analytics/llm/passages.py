@@ -20,6 +20,11 @@ by their sets of five-word shingles.
 4. Matches of two documents are joined as intervals; these are the candidates.
 5. Candidates are verified on their shingles: every passage reported has the
    stated length and similarity.
+6. The first document with a combination need not be similar to the others, which
+   may then lack a link among themselves.  So texts of different groups are
+   compared once more, by the shingles themselves: a text counts only where most
+   of its shingles also stand in other groups, and meets the texts that have
+   enough of the rarest of them.
 """
 
 from __future__ import annotations
@@ -31,9 +36,10 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .batches import columns, id_and_text, pieces, record_batch, stored
 from .components import connected_components
@@ -56,6 +62,8 @@ DIAGONAL_GAP = 16
 GRID = 32
 # Shingles of such stretches held before they are handed on.
 SLICE_ROOM = 500_000
+# Stretches of one text ranked at once.
+RANKED_STRETCHES = 50_000
 
 _SIDE = "doc_id long, left int, centre int, right int"
 _WINDOWS = columns(f"hash long, salt int, function int, {_SIDE}, shared boolean")
@@ -67,6 +75,9 @@ _SLICES = columns("doc_id long, from int, to int, shingles ints")
 _PASSAGES = columns(
     "kept_id long, kept_start int, kept_end int, doc_id long, start int, end int, similarity double"
 )
+_TEXTS = columns("doc_id long, shingles ints")
+_CHOSEN = columns("text_id long, group long, shingle int")
+_TELLING = columns("text_id long, group long, shingle int, rare int")
 
 
 def shingle_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -403,14 +414,19 @@ def dense_stretches(matched: np.ndarray, penalty: float, width: int) -> list[tup
     return sorted(out)
 
 
+def _penalty(similarity: float, places: int) -> float:
+    """Matched places that each unmatched one takes, in texts of so many places."""
+    # Finite, so that balances can be compared; one gap then outweighs all matches.
+    return 2 * similarity / (1 - similarity) if similarity < 1 else float(places + 1)
+
+
 def common_passages(a: np.ndarray, b: np.ndarray, width: int, similarity: float) -> list[tuple]:
     """``(a_start, a_end, b_start, b_end, similarity)`` of the passages two stretches share.
 
     Ends are exclusive.  A passage spans at least ``width`` shingles on either
     side; its similarity is the Jaccard coefficient of the two shingle sets.
     """
-    # Finite, so that balances can be compared; one gap then outweighs all matches.
-    penalty = 2 * similarity / (1 - similarity) if similarity < 1 else float(len(a) + len(b) + 1)
+    penalty = _penalty(similarity, len(a) + len(b))
     # Shingles by number, and sets of them as tables of which numbers are in.
     numbers, coded = np.unique(np.concatenate((a, b)), return_inverse=True)
     a, b = coded[: len(a)], coded[len(a) :]
@@ -472,6 +488,207 @@ def _verified(batches: Iterable[pa.RecordBatch], width: int, similarity: float)
             yield record_batch(_PASSAGES, *zip(*out))
 
 
+def _text_batches(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Shingles of every text that is long enough for a passage."""
+    for piece in pieces(batches):
+        shingles, counts = shingle_hashes(piece.column(1).to_pylist())
+        own = np.split(shingles.astype(np.uint32).view(np.int32), np.cumsum(counts)[:-1])
+        long = np.flatnonzero(counts >= width)
+        yield record_batch(_TEXTS, np.asarray(piece.column(0))[long], [own[i] for i in long])
+
+
+def chosen_shingles(shingles: np.ndarray, run: int) -> np.ndarray:
+    """Hashes that texts with ``run`` neighbouring shingles in common share at least one of.
+
+    Half a run is hashed as a whole, and of the hashes in each run the smallest is chosen.
+    """
+    if run == 1 or len(shingles) < run:
+        return np.unique(shingles)
+    half = run // 2
+    total = np.zeros(len(shingles) - half + 1, np.uint64)
+    for k in range(half):
+        total = total * np.uint64(0x9FB21C651E98DF25) + shingles[k : k + len(total)].view(np.uint32)
+    whole = mix(total).astype(np.uint32).view(np.int32)
+    return np.unique(np.lib.stride_tricks.sliding_window_view(whole, run - half + 1).min(axis=1))
+
+
+def _in_batches(schema: T.StructType, rows: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
+    """Record batches of ``(text_id, group, shingles, ...)``, a row per shingle."""
+    held: list[tuple] = []
+    size = 0
+
+    def batch() -> pa.RecordBatch:
+        ids, groups, *own = zip(*held)
+        sizes = [len(x) for x in own[0]]
+        return record_batch(schema, np.repeat(ids, sizes), np.repeat(groups, sizes), *[np.concatenate(x) for x in own])
+
+    for row in rows:
+        held.append(row)
+        size += len(row[2])
+        if size >= SLICE_ROOM:
+            yield batch()
+            held, size = [], 0
+    if held:
+        yield batch()
+
+
+def _chosen_batches(batches: Iterable[pa.RecordBatch], run: int) -> Iterator[pa.RecordBatch]:
+    return _in_batches(
+        _CHOSEN,
+        (
+            (text_id, group, chosen_shingles(np.asarray(shingles.values), run))
+            for batch in batches
+            for text_id, group, shingles in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2))
+        ),
+    )
+
+
+def _rare_places(width: int, spare: int) -> int:
+    return min(2 * spare + 1, width)
+
+
+def telling_shingles(
+    shingles: np.ndarray, shared: np.ndarray, texts: np.ndarray, width: int, spare: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Shared shingles in stretches of ``width`` that lack at most ``spare``, and their rare places.
+
+    ``shared`` are the shingles that other texts have, ``texts`` says how many.
+    The ``_rare_places`` rarest places of each stretch are rare: a text that has
+    all but ``spare`` places of the stretch has all but ``spare`` of these.
+    """
+    rarest = _rare_places(width, spare)
+    order = np.argsort(shared)
+    shared, texts = shared[order], texts[order]
+    at = np.minimum(np.searchsorted(shared, shingles), len(shared) - 1)
+    known = shared[at] == shingles
+    lacking = np.concatenate(([0], np.cumsum(~known)))
+    begins = np.flatnonzero(lacking[width:] - lacking[:-width] <= spare)
+    if not len(begins):
+        return shingles[:0], np.zeros(0, np.int64)
+    rank = np.empty(len(shingles), np.int64)
+    rank[np.lexsort((shingles, np.where(known, texts[at], 0)))] = np.arange(len(shingles))
+    stretches = np.lib.stride_tricks.sliding_window_view(rank, width)
+    rare = np.zeros(len(shingles), bool)
+    for i in range(0, len(begins), RANKED_STRETCHES):
+        some = begins[i : i + RANKED_STRETCHES]
+        rare[(np.argpartition(stretches[some], rarest - 1, axis=1)[:, :rarest] + some[:, None]).ravel()] = True
+    edges = np.bincount(begins, minlength=len(shingles) + 1) - np.bincount(begins + width, minlength=len(shingles) + 1)
+    inside = (np.cumsum(edges)[:-1] > 0) & known
+    own, number = np.unique(shingles[inside], return_inverse=True)
+    return own, np.bincount(number, rare[inside], len(own)).astype(np.int64)
+
+
+def _telling_batches(batches: Iterable[pa.RecordBatch], width: int, spare: int) -> Iterator[pa.RecordBatch]:
+    def rows() -> Iterator[tuple]:
+        for batch in batches:
+            ids, groups = (batch.column(i).to_pylist() for i in range(2))
+            for i in range(batch.num_rows):
+                own = (np.asarray(batch.column(c)[i].values) for c in (2, 3, 4))
+                yield ids[i], groups[i], *telling_shingles(*own, width, spare)
+
+    return _in_batches(_TELLING, rows())
+
+
+def _between_groups(texts: DataFrame, run: int) -> DataFrame:
+    """``(text_id, group, shingle, texts)`` of chosen shingles that stand in several groups."""
+    same = W.partitionBy("shingle")
+    return (
+        texts.select("text_id", "group", "shingles")
+        .mapInArrow(partial(_chosen_batches, run=run), _CHOSEN)
+        .withColumn("several", F.min("group").over(same) < F.max("group").over(same))
+        .withColumn("texts", F.count("*").over(same).cast("int"))
+        .filter("several")
+        .drop("several")
+    )
+
+
+def _missing_links(texts: DataFrame, found: DataFrame, width: int, similarity: float) -> DataFrame:
+    """Passages shared by documents that those ``found`` leave in different groups."""
+    groups = connected_components(found.select("kept_id", "doc_id")).toDF("doc_id", "group")
+    # Identified by row, as ids may repeat.
+    texts = stored(
+        texts.mapInArrow(partial(_text_batches, width=width), _TEXTS)
+        .withColumn("text_id", F.monotonically_increasing_id())
+        .withColumn("digest", F.xxhash64("shingles")),
+        "passage-texts",
+    )
+    # A passage has a stretch of `width` in which at most `spare` places are unmatched.  A changed
+    # word takes four shingles or more in a row, so some run of the others is `run` long.
+    spare = int(2 * width / (_penalty(similarity, width * 2) + 1))
+    run = max(1, (width - spare) // (spare // 4 + 1))
+    # Of equal texts in a group one is enough: the others share all of it already.
+    groups = (
+        texts.select("doc_id", "text_id", "digest")
+        .join(groups, "doc_id", "left")
+        .groupBy(F.coalesce("group", "doc_id").alias("group"), "digest")
+        .agg(F.min("text_id").alias("text_id"))
+        .select("text_id", "group")
+    )
+    grouped = texts.join(groups, "text_id")
+    # Stored by itself, so that its shuffle files are gone before texts are moved.
+    near = stored(_between_groups(grouped, run).select("text_id").distinct(), "passage-near")
+    near = stored(grouped.join(near, "text_id", "left_semi"), "passage-near-texts")
+    shared = (
+        _between_groups(near, 1)
+        .groupBy("text_id")
+        .agg(F.collect_list(F.struct("shingle", "texts")).alias("shared"))
+        .select("text_id", F.col("shared.shingle").alias("shared"), F.col("shared.texts").alias("texts"))
+    )
+    telling = stored(
+        near.join(shared, "text_id")
+        .select("text_id", "group", "shingles", "shared", "texts")
+        .mapInArrow(partial(_telling_batches, width=width, spare=spare), _TELLING),
+        "telling-shingles",
+    )
+    # Of two texts of different groups, one at least is not of the shingle's largest group.
+    largest = (
+        telling.groupBy("shingle", "group")
+        .count()
+        .groupBy("shingle")
+        .agg(F.max_by("group", "count").alias("largest"), F.count("*").alias("groups"))
+        .filter("groups > 1")
+    )
+    one = telling.join(largest, "shingle").filter("group <> largest")
+    one = one.select("shingle", "largest", F.col("text_id").alias("x"), F.col("group").alias("x_group"), F.col("rare").alias("x_rare"))
+    other = telling.select("shingle", F.col("text_id").alias("y"), F.col("group").alias("y_group"), F.col("rare").alias("y_rare"))
+    first = F.col("x") < F.col("y")
+    pairs = stored(
+        one.join(other, "shingle")
+        .filter("x_group <> y_group and x_rare + y_rare > 0 and (y_group = largest or x < y)")
+        .select(
+            F.least("x", "y").alias("x"),
+            F.greatest("x", "y").alias("y"),
+            F.when(first, F.col("x_rare")).otherwise(F.col("y_rare")).alias("x_rare"),
+            F.when(first, F.col("y_rare")).otherwise(F.col("x_rare")).alias("y_rare"),
+        )
+        .groupBy("x", "y")
+        .agg(F.least(F.sum("x_rare"), F.sum("y_rare")).alias("common"))
+        .filter(F.col("common") >= _rare_places(width, spare) - spare)
+        .select("x", "y"),
+        "passage-pairs",
+    )
+    x, y = (near.select(F.col("text_id").alias(s), F.col("doc_id").alias(f"{s}_id"), F.col("shingles").alias(f"{s}_shingles")) for s in "xy")
+    earlier = F.col("x_id") < F.col("y_id")
+
+    def side(first: str, second: str, name: str) -> Column:
+        return F.when(earlier, F.col(first)).otherwise(F.col(second)).alias(name)
+
+    return (
+        pairs.join(x, "x")
+        .join(y, "y")
+        .select(
+            side("x_id", "y_id", "a"),
+            F.lit(0).alias("a_from"),
+            side("y_id", "x_id", "b"),
+            F.lit(0).alias("b_from"),
+            side("x_shingles", "y_shingles", "a_shingles"),
+            side("y_shingles", "x_shingles", "b_shingles"),
+        )
+        .mapInArrow(partial(_verified, width=width, similarity=similarity), _PASSAGES)
+        .distinct()
+    )
+
+
 def repeated_passages(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -531,13 +748,15 @@ def repeated_passages(
         texts.join(wanted, "doc_id").select("doc_id", "text", "spans").mapInArrow(_slice_batches, _SLICES), "passage-slices"
     )
     a, b = (slices.toDF(s, f"{s}_from", f"{s}_to", f"{s}_shingles") for s in ("a", "b"))
-    return (
+    found = stored(
         candidates.join(a, ["a", "a_from", "a_to"])
         .join(b, ["b", "b_from", "b_to"])
         .select("a", "a_from", "b", "b_from", "a_shingles", "b_shingles")
         .mapInArrow(partial(_verified, width=width, similarity=similarity), _PASSAGES)
-        .distinct()
+        .distinct(),
+        "passages-by-leader",
     )
+    return found.union(_missing_links(texts, found, width, similarity))
 
 
 def merged_spans(spans: DataFrame) -> DataFrame:

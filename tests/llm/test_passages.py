@@ -79,6 +79,24 @@ def test_common_phrases_do_not_hide_a_shared_passage(spark):
     assert found == {(10_000 + 2 * i, 10_001 + 2 * i) for i in range(20)}
 
 
+def test_documents_are_linked_though_each_is_unlike_the_first(spark):
+    # The first document has the shingles that every function ranks lowest in the shared passage.
+    rng = random.Random(21)
+    rows = []
+    for i in range(30):
+        passage = some_words(rng, 50)
+        shingles, _ = passages.shingle_hashes([" ".join(passage).encode()])
+        lowest = {int(np.argmin(passages.mix(shingles + np.uint64(f * 0xA24BAED4963EE407 % (1 << 64))))) for f in range(5)}
+        kept = {at + k for at in lowest for k in range(passages.SHINGLE_WORDS)}
+        stranger = [w if at in kept else f"x{rng.randrange(10**6)}" for at, w in enumerate(passage)]
+        rows.append((i, " ".join(stranger)))
+        rows += [(1_000 + 2 * i + k, " ".join(passage)) for k in (0, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = {(r.kept_id, r.doc_id) for r in passages.repeated_passages(docs).collect()}
+    assert {(1_000 + 2 * i, 1_001 + 2 * i) for i in range(30)} <= found
+    assert all(kept >= 1_000 for kept, _ in found)
+
+
 def test_every_copy_in_a_document_is_found(spark):
     # In even groups the earlier document has the passage twice, in odd ones the later.
     rng = random.Random(8)
