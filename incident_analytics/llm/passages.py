@@ -3,28 +3,31 @@
 A passage is a stretch of at least ``min_words`` words.  Passages are compared
 by their sets of five-word shingles.
 
-1. For each of several hash functions, all stretches of a document that share
+1. Two similar passages have a run of neighbouring shingles in common.  Some of
+   the runs of each text are chosen by their hashes, the same ones in every text.
+   Only texts that share a chosen run with another document go on, and of those
+   only what stands near such a run.
+2. For each of several hash functions, all stretches of a document that share
    a min-hash are described by a few compact windows ``(left, centre, right)``:
    any stretch inside the window that contains the centre has the centre's
    hash as its minimum.  The windows are the nodes of the Cartesian tree over
    the hashes; only nodes wide enough to hold a passage count.
-2. Windows whose min-hash occurs in one document only are dropped.  Where the
-   others overlap in a document, their min-hashes are combined: those of every
-   two functions, and those of all of them.  An ordinary phrase may be the
+3. Where windows overlap in a document, their min-hashes are combined: those of
+   every two functions, and those of all of them.  An ordinary phrase may be the
    minimum of one function in many unrelated documents, but seldom of several.
-3. Stretches of equal combination are matched with the first of them, within a
+4. Stretches of equal combination are matched with the first of them, within a
    task before anything is shuffled, so that a passage shared by a third of all
    documents sends a row per task and not one per document.  A shared passage
    is matched by very many combinations; those that overlap are merged where
    they are found.
-4. Matches of two documents are joined as intervals; these are the candidates.
-5. Candidates are verified on their shingles: every passage reported has the
+5. Matches of two documents are joined as intervals; these are the candidates.
+6. Candidates are verified on their shingles: every passage reported has the
    stated length and similarity.
-6. The first document with a combination need not be similar to the others, which
-   may then lack a link among themselves.  So texts of different groups are
-   compared once more, by the shingles themselves: a text counts only where most
-   of its shingles also stand in other groups, and meets the texts that have
-   enough of the rarest of them.
+7. The first document with a combination need not be similar to the others, which
+   may then lack a link among themselves.  So parts of texts that share a chosen
+   run with another group are compared once more, by the shingles themselves: a
+   part counts only where most of its shingles also stand in other groups, and
+   meets the parts that have enough of the rarest of them.
 """
 
 from __future__ import annotations
@@ -66,7 +69,7 @@ SLICE_ROOM = 500_000
 RANKED_STRETCHES = 50_000
 
 _SIDE = "doc_id long, left int, centre int, right int"
-_WINDOWS = columns(f"hash long, salt int, function int, {_SIDE}, shared boolean")
+_RUNS = columns("run long, salt int, doc_id long, shared boolean")
 _PAIR = f"{_SIDE}, to_id long, to_left int, to_centre int, to_right int"
 _MATCHES = columns(f"hash long, {_PAIR}")
 _PAIRED = columns(_PAIR)
@@ -75,9 +78,8 @@ _SLICES = columns("doc_id long, from int, to int, shingles ints")
 _PASSAGES = columns(
     "kept_id long, kept_start int, kept_end int, doc_id long, start int, end int, similarity double"
 )
-_TEXTS = columns("doc_id long, shingles ints")
-_CHOSEN = columns("text_id long, group long, shingle int")
-_TELLING = columns("text_id long, group long, shingle int, rare int")
+_PARTS = columns("doc_id long, group long, from int, shingles ints")
+_TELLING = columns("part_id long, group long, shingle int, rare int")
 
 
 def shingle_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -106,6 +108,14 @@ def _nearest_smaller(values: list[int]) -> tuple[np.ndarray, np.ndarray]:
     return np.array(before), np.array(after)
 
 
+def _least(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each ``width`` neighbouring values."""
+    least, span = values, 1
+    while span * 2 <= width:
+        least, span = np.minimum(least[:-span], least[span:]), span * 2
+    return np.minimum(least[: len(values) - width + 1], least[width - span :]) if width > span else least
+
+
 def compact_windows(hashes: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
     """``(text, left, centre, right)`` of the windows at least ``width`` hashes wide.
 
@@ -119,11 +129,7 @@ def compact_windows(hashes: np.ndarray, counts: np.ndarray, width: int) -> tuple
     # Hash above, position below: all values differ and a minimum names its place.
     bits = np.uint64(int(len(hashes)).bit_length())
     values = (hashes >> bits << bits) | np.arange(len(hashes), dtype=np.uint64)
-    least, span = values, 1
-    while span * 2 <= width:
-        least, span = np.minimum(least[:-span], least[span:]), span * 2
-    if width > span:
-        least = np.minimum(least[: len(hashes) - width + 1], least[width - span :])
+    least = _least(values, width)
     # A centre of a wide window is the minimum of some stretch of exactly `width`.
     text_of = np.repeat(np.arange(len(counts)), counts)
     whole = text_of[: len(least)] == text_of[width - 1 :]
@@ -147,26 +153,87 @@ def compact_windows(hashes: np.ndarray, counts: np.ndarray, width: int) -> tuple
     return text, left - starts[text], centre - starts[text], right - starts[text]
 
 
-def _window_batches(batches: Iterable[pa.RecordBatch], width: int, functions: int) -> Iterator[pa.RecordBatch]:
-    """Windows of each piece, and whether another document of the piece has the same min-hash."""
+def chosen_runs(shingles: np.ndarray, counts: np.ndarray, run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(text, place, hash)`` of half runs, at least one in any ``run`` neighbouring shingles.
+
+    Half a run is hashed as a whole, and of the hashes in each run the smallest
+    is chosen: texts that have a run in common have a chosen hash in common.
+    Places count over all texts.
+    """
+    half = _half(run)
+    if len(shingles) < run:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    total = np.zeros(len(shingles) - half + 1, np.uint64)
+    for k in range(half):
+        total = total * np.uint64(0x9FB21C651E98DF25) + shingles[k : k + len(total)]
+    # All 64 bits are kept: with fewer, unrelated texts of a large table would seem to share runs.
+    total = mix(total)
+    bits = np.uint64(int(len(total)).bit_length())
+    least = _least((total >> bits << bits) | np.arange(len(total), dtype=np.uint64), run - half + 1)
+    text_of = np.repeat(np.arange(len(counts)), counts)
+    least = least[text_of[: len(least)] == text_of[run - 1 :]]
+    place = (least & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    place = place[np.diff(place, prepend=-1) != 0]
+    return text_of[place], place, total[place].view(np.int64)
+
+
+def _half(run: int) -> int:
+    return max(run // 2, 1)
+
+
+def _run_batches(batches: Iterable[pa.RecordBatch], width: int, run: int) -> Iterator[pa.RecordBatch]:
+    """Chosen runs of each piece, and whether another document of the piece has the same."""
+    for piece in pieces(batches):
+        shingles, counts = shingle_hashes(piece.column(1).to_pylist())
+        text, _, key = chosen_runs(shingles, counts, run)
+        long = counts[text] >= width
+        key, doc = key[long], np.asarray(piece.column(0))[text[long]]
+        if not len(key):
+            continue
+        order = np.lexsort((doc, key))
+        key, doc = key[order], doc[order]
+        once = np.concatenate(([True], (key[1:] != key[:-1]) | (doc[1:] != doc[:-1])))
+        key, doc = key[once], doc[once]
+        fresh = np.concatenate(([True], key[1:] != key[:-1]))
+        shared = ~fresh | np.append(~fresh[1:], False)
+        # Of documents known to share a run, one tells other pieces; the rest are spread.
+        salt = np.where(fresh, 0, np.arange(1, len(key) + 1))
+        yield record_batch(_RUNS, key, salt, doc, shared)
+
+
+def _shared_places(
+    piece: pa.RecordBatch, shingles: np.ndarray, counts: np.ndarray, run: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """``(text, place)`` of the chosen runs that the last column lists."""
+    text, place, key = chosen_runs(shingles, counts, run)
+    shared = np.isin(key, np.asarray(piece.column(piece.num_columns - 1).flatten()))
+    return text[shared], place[shared]
+
+
+def _windows(
+    batches: Iterable[pa.RecordBatch], width: int, run: int, functions: int
+) -> Iterator[list[np.ndarray]]:
+    """``hash, function, doc_id, left, centre, right`` of windows around shared runs, in whole documents."""
     for piece in pieces(batches):
         shingles, counts = shingle_hashes(piece.column(1).to_pylist())
         ids = np.asarray(piece.column(0))
         starts = np.cumsum(counts) - counts
+        _, place = _shared_places(piece, shingles, counts, run)
+        before = np.concatenate(([0], np.cumsum(np.bincount(place, minlength=len(shingles)))))
+        out = []
         for function in range(functions):
             hashes = mix(shingles + np.uint64(function * 0xA24BAED4963EE407 % (1 << 64)))
-            text, *side = compact_windows(hashes, counts, width)
-            if not len(text):
-                continue
-            key = hashes[starts[text] + side[1]].view(np.int64)
-            order = np.lexsort((ids[text], key))
-            key, doc, *side = (x[order] for x in (key, ids[text], *side))
-            fresh = np.concatenate(([True], key[1:] != key[:-1]))
-            first = np.flatnonzero(fresh)
-            shared = (doc[first] != doc[np.append(first[1:], len(key)) - 1])[np.cumsum(fresh) - 1]
-            # Of windows known to be shared, one tells other pieces; the rest are spread.
-            salt = np.where(shared & ~fresh, np.arange(1, len(key) + 1), 0)
-            yield record_batch(_WINDOWS, key, salt, np.full(len(key), function), doc, *side, shared)
+            text, left, centre, right = compact_windows(hashes, counts, width)
+            # A passage around the centre has a shared run, and some stretch of `width` holds both.
+            first = starts[text] + np.maximum(left, centre - width + 1)
+            last = starts[text] + np.minimum(right, centre + width - 1) - _half(run) + 1
+            near = before[last + 1] > before[first]
+            text, left, centre, right = (x[near] for x in (text, left, centre, right))
+            key = hashes[starts[text] + centre].view(np.int64)
+            out.append([text, key, np.full(len(key), function), ids[text], left, centre, right])
+        text, *rows = (np.concatenate(c) for c in zip(*out))
+        order = np.argsort(text, kind="stable")
+        yield [c[order] for c in rows]
 
 
 def _combined(rows: list[np.ndarray], width: int, functions: int) -> list[np.ndarray]:
@@ -219,8 +286,10 @@ def merged_matches(rows: list[np.ndarray]) -> list[np.ndarray]:
     return [doc, start, start, end, to, start - shift, start - shift, end - shift]
 
 
-def _combined_batches(batches: Iterable[pa.RecordBatch], width: int, functions: int) -> Iterator[pa.RecordBatch]:
-    """Combine the windows of each document, and match those of a task; rows come sorted by document."""
+def _combined_batches(
+    batches: Iterable[pa.RecordBatch], width: int, run: int, functions: int
+) -> Iterator[pa.RecordBatch]:
+    """Combine the windows of each document, and match those of many documents at once."""
     held: list[list[np.ndarray]] = []
     size = 0
 
@@ -235,15 +304,12 @@ def _combined_batches(batches: Iterable[pa.RecordBatch], width: int, functions:
         found = merged_matches([*[c[linked] for c in rows[1:]], *[c[to] for c in rows[1:]]])
         yield record_batch(_MATCHES, mix(np.arange(len(found[0]), dtype=np.uint64)).view(np.int64), *found)
 
-    for batch in batches:
-        held.append([np.asarray(c) for c in batch.columns])
-        size += batch.num_rows
+    for windows in _windows(batches, width, run, functions):
+        held.append(windows)
+        size += len(windows[0])
         if size >= COMBINED_WINDOWS:
-            rows = [np.concatenate(c) for c in zip(*held)]
-            cut = int(np.argmax(rows[2] == rows[2][-1]))  # the last document may go on
-            held, size = [[c[cut:] for c in rows]], size - cut
-            if cut:
-                yield from matched([c[:cut] for c in rows])
+            yield from matched([np.concatenate(c) for c in zip(*held)])
+            held, size = [], 0
     if size:
         yield from matched([np.concatenate(c) for c in zip(*held)])
 
@@ -488,32 +554,27 @@ def _verified(batches: Iterable[pa.RecordBatch], width: int, similarity: float)
             yield record_batch(_PASSAGES, *zip(*out))
 
 
-def _text_batches(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Shingles of every text that is long enough for a passage."""
+def _part_batches(batches: Iterable[pa.RecordBatch], width: int, run: int) -> Iterator[pa.RecordBatch]:
+    """Shingles of the parts of each text where a stretch of ``width`` can hold a shared run."""
     for piece in pieces(batches):
         shingles, counts = shingle_hashes(piece.column(1).to_pylist())
-        own = np.split(shingles.astype(np.uint32).view(np.int32), np.cumsum(counts)[:-1])
-        long = np.flatnonzero(counts >= width)
-        yield record_batch(_TEXTS, np.asarray(piece.column(0))[long], [own[i] for i in long])
-
-
-def chosen_shingles(shingles: np.ndarray, run: int) -> np.ndarray:
-    """Hashes that texts with ``run`` neighbouring shingles in common share at least one of.
-
-    Half a run is hashed as a whole, and of the hashes in each run the smallest is chosen.
-    """
-    if run == 1 or len(shingles) < run:
-        return np.unique(shingles)
-    half = run // 2
-    total = np.zeros(len(shingles) - half + 1, np.uint64)
-    for k in range(half):
-        total = total * np.uint64(0x9FB21C651E98DF25) + shingles[k : k + len(total)].view(np.uint32)
-    whole = mix(total).astype(np.uint32).view(np.int32)
-    return np.unique(np.lib.stride_tricks.sliding_window_view(whole, run - half + 1).min(axis=1))
+        text, place = _shared_places(piece, shingles, counts, run)
+        if not len(text):
+            continue
+        ends = np.cumsum(counts)
+        starts = ends - counts
+        low = np.maximum(place + _half(run) - width, starts[text])
+        high = np.minimum(place + width, ends[text])
+        # Places ascend, and so do both ends of the parts around them.
+        at = np.flatnonzero(np.append(True, (low[1:] > high[:-1]) | (text[1:] != text[:-1])))
+        text, low, high = text[at], low[at], np.maximum.reduceat(high, at)
+        own = shingles.astype(np.uint32).view(np.int32)
+        ids, groups = (np.asarray(piece.column(c))[text] for c in (0, 2))
+        yield record_batch(_PARTS, ids, groups, low - starts[text], [own[x:y] for x, y in zip(low, high)])
 
 
 def _in_batches(schema: T.StructType, rows: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
-    """Record batches of ``(text_id, group, shingles, ...)``, a row per shingle."""
+    """Record batches of ``(part_id, group, shingles, ...)``, a row per shingle."""
     held: list[tuple] = []
     size = 0
 
@@ -532,17 +593,6 @@ def _in_batches(schema: T.StructType, rows: Iterable[tuple]) -> Iterator[pa.Reco
         yield batch()
 
 
-def _chosen_batches(batches: Iterable[pa.RecordBatch], run: int) -> Iterator[pa.RecordBatch]:
-    return _in_batches(
-        _CHOSEN,
-        (
-            (text_id, group, chosen_shingles(np.asarray(shingles.values), run))
-            for batch in batches
-            for text_id, group, shingles in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2))
-        ),
-    )
-
-
 def _rare_places(width: int, spare: int) -> int:
     return min(2 * spare + 1, width)
 
@@ -589,58 +639,52 @@ def _telling_batches(batches: Iterable[pa.RecordBatch], width: int, spare: int)
     return _in_batches(_TELLING, rows())
 
 
-def _between_groups(texts: DataFrame, run: int) -> DataFrame:
-    """``(text_id, group, shingle, texts)`` of chosen shingles that stand in several groups."""
-    same = W.partitionBy("shingle")
+def _between_groups(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` whose ``key`` stands in several groups, and in how many rows it does."""
+    same = W.partitionBy(key)
     return (
-        texts.select("text_id", "group", "shingles")
-        .mapInArrow(partial(_chosen_batches, run=run), _CHOSEN)
-        .withColumn("several", F.min("group").over(same) < F.max("group").over(same))
+        rows.withColumn("several", F.min("group").over(same) < F.max("group").over(same))
         .withColumn("texts", F.count("*").over(same).cast("int"))
         .filter("several")
         .drop("several")
     )
 
 
-def _missing_links(texts: DataFrame, found: DataFrame, width: int, similarity: float) -> DataFrame:
+def _missing_links(texts: DataFrame, found: DataFrame, width: int, run: int, spare: int, similarity: float) -> DataFrame:
     """Passages shared by documents that those ``found`` leave in different groups."""
     groups = connected_components(found.select("kept_id", "doc_id")).toDF("doc_id", "group")
-    # Identified by row, as ids may repeat.
-    texts = stored(
-        texts.mapInArrow(partial(_text_batches, width=width), _TEXTS)
-        .withColumn("text_id", F.monotonically_increasing_id())
-        .withColumn("digest", F.xxhash64("shingles")),
-        "passage-texts",
+    runs = (
+        texts.select("doc_id", "digest", "runs")
+        .join(groups, "doc_id", "left")
+        .select("doc_id", "digest", F.coalesce("group", "doc_id").alias("group"), F.explode("runs").alias("run"))
     )
-    # A passage has a stretch of `width` in which at most `spare` places are unmatched.  A changed
-    # word takes four shingles or more in a row, so some run of the others is `run` long.
-    spare = int(2 * width / (_penalty(similarity, width * 2) + 1))
-    run = max(1, (width - spare) // (spare // 4 + 1))
     # Of equal texts in a group one is enough: the others share all of it already.
-    groups = (
-        texts.select("doc_id", "text_id", "digest")
-        .join(groups, "doc_id", "left")
-        .groupBy(F.coalesce("group", "doc_id").alias("group"), "digest")
-        .agg(F.min("text_id").alias("text_id"))
-        .select("text_id", "group")
+    near = (
+        _between_groups(runs, "run")
+        .groupBy("group", "digest")
+        .agg(F.min("doc_id").alias("doc_id"), F.collect_set("run").alias("near"))
+    )
+    parts = stored(
+        texts.select("doc_id", "text", "digest")
+        .join(near, ["doc_id", "digest"])
+        .select("doc_id", "text", "group", "near")
+        .mapInArrow(partial(_part_batches, width=width, run=run), _PARTS)
+        .withColumn("part_id", F.monotonically_increasing_id()),
+        "passage-parts",
     )
-    grouped = texts.join(groups, "text_id")
-    # Stored by itself, so that its shuffle files are gone before texts are moved.
-    near = stored(_between_groups(grouped, run).select("text_id").distinct(), "passage-near")
-    near = stored(grouped.join(near, "text_id", "left_semi"), "passage-near-texts")
     shared = (
-        _between_groups(near, 1)
-        .groupBy("text_id")
+        _between_groups(parts.select("part_id", "group", F.explode(F.array_distinct("shingles")).alias("shingle")), "shingle")
+        .groupBy("part_id")
         .agg(F.collect_list(F.struct("shingle", "texts")).alias("shared"))
-        .select("text_id", F.col("shared.shingle").alias("shared"), F.col("shared.texts").alias("texts"))
+        .select("part_id", F.col("shared.shingle").alias("shared"), F.col("shared.texts").alias("texts"))
     )
     telling = stored(
-        near.join(shared, "text_id")
-        .select("text_id", "group", "shingles", "shared", "texts")
+        parts.join(shared, "part_id")
+        .select("part_id", "group", "shingles", "shared", "texts")
         .mapInArrow(partial(_telling_batches, width=width, spare=spare), _TELLING),
         "telling-shingles",
     )
-    # Of two texts of different groups, one at least is not of the shingle's largest group.
+    # Of two parts of different groups, one at least is not of the shingle's largest group.
     largest = (
         telling.groupBy("shingle", "group")
         .count()
@@ -649,8 +693,8 @@ def _missing_links(texts: DataFrame, found: DataFrame, width: int, similarity: f
         .filter("groups > 1")
     )
     one = telling.join(largest, "shingle").filter("group <> largest")
-    one = one.select("shingle", "largest", F.col("text_id").alias("x"), F.col("group").alias("x_group"), F.col("rare").alias("x_rare"))
-    other = telling.select("shingle", F.col("text_id").alias("y"), F.col("group").alias("y_group"), F.col("rare").alias("y_rare"))
+    one = one.select("shingle", "largest", F.col("part_id").alias("x"), F.col("group").alias("x_group"), F.col("rare").alias("x_rare"))
+    other = telling.select("shingle", F.col("part_id").alias("y"), F.col("group").alias("y_group"), F.col("rare").alias("y_rare"))
     first = F.col("x") < F.col("y")
     pairs = stored(
         one.join(other, "shingle")
@@ -667,7 +711,10 @@ def _missing_links(texts: DataFrame, found: DataFrame, width: int, similarity: f
         .select("x", "y"),
         "passage-pairs",
     )
-    x, y = (near.select(F.col("text_id").alias(s), F.col("doc_id").alias(f"{s}_id"), F.col("shingles").alias(f"{s}_shingles")) for s in "xy")
+    x, y = (
+        parts.select(*[F.col(c).alias(f"{s}{name}") for c, name in (("part_id", ""), ("doc_id", "_id"), ("from", "_from"), ("shingles", "_shingles"))])
+        for s in "xy"
+    )
     earlier = F.col("x_id") < F.col("y_id")
 
     def side(first: str, second: str, name: str) -> Column:
@@ -678,9 +725,9 @@ def _missing_links(texts: DataFrame, found: DataFrame, width: int, similarity: f
         .join(y, "y")
         .select(
             side("x_id", "y_id", "a"),
-            F.lit(0).alias("a_from"),
+            side("x_from", "y_from", "a_from"),
             side("y_id", "x_id", "b"),
-            F.lit(0).alias("b_from"),
+            side("y_from", "x_from", "b_from"),
             side("x_shingles", "y_shingles", "a_shingles"),
             side("y_shingles", "x_shingles", "b_shingles"),
         )
@@ -708,19 +755,26 @@ def repeated_passages(
     """
     width = min_words - SHINGLE_WORDS + 1
     texts = id_and_text(docs, id_col, text_col).filter("doc_id is not null")
-    same = W.partitionBy("hash", "salt")
-    # Stored, so that the many windows that no other document has are gone from disk.
-    shared = stored(
-        texts.mapInArrow(partial(_window_batches, width=width, functions=HASH_FUNCTIONS), _WINDOWS)
+    # A passage has a stretch of `width` in which at most `spare` places are unmatched.  A changed
+    # word takes four shingles or more in a row, so some run of the others is `run` long.
+    spare = int(2 * width / (_penalty(similarity, width * 2) + 1))
+    run = max(1, (width - spare) // (spare // 4 + 1))
+    same = W.partitionBy("run", "salt")
+    # Stored by itself, so that the many runs that no other document has are gone from disk.
+    runs = stored(
+        texts.mapInArrow(partial(_run_batches, width=width, run=run), _RUNS)
         .withColumn("common", F.max("shared").over(same) | (F.min("doc_id").over(same) < F.max("doc_id").over(same)))
         .filter("common")
-        .select("hash", "function", "doc_id", "left", "centre", "right"),
-        "shared-windows",
+        .groupBy("doc_id")
+        .agg(F.collect_set("run").alias("runs")),
+        "shared-runs",
+    )
+    texts = stored(
+        texts.join(runs, "doc_id").select("doc_id", "text", F.xxhash64("text").alias("digest"), "runs"), "passage-texts"
     )
     matches = (
-        shared.repartition("doc_id")
-        .sortWithinPartitions("doc_id")
-        .mapInArrow(partial(_combined_batches, width=width, functions=HASH_FUNCTIONS), _MATCHES)
+        texts.select("doc_id", "text", "runs")
+        .mapInArrow(partial(_combined_batches, width=width, run=run, functions=HASH_FUNCTIONS), _MATCHES)
         .repartition("hash")
         .sortWithinPartitions("hash", "doc_id", "centre")
         .mapInArrow(_matches, _PAIRED)
@@ -756,7 +810,7 @@ def repeated_passages(
         .distinct(),
         "passages-by-leader",
     )
-    return found.union(_missing_links(texts, found, width, similarity))
+    return found.union(_missing_links(texts, found, width, run, spare, similarity))
 
 
 def merged_spans(spans: DataFrame) -> DataFrame:

@@ -97,6 +97,19 @@ def test_documents_are_linked_though_each_is_unlike_the_first(spark):
     assert all(kept >= 1_000 for kept, _ in found)
 
 
+def test_texts_have_a_chosen_run_in_common_only_where_words_are_shared():
+    rng = np.random.default_rng(4)
+    run, counts = 12, np.full(2_000, 1_000)
+    shingles = rng.integers(0, 1 << 63, counts.sum()).astype(np.uint64)
+    shingles[5_300 : 5_300 + run] = shingles[900_100 : 900_100 + run]
+    text, place, key = passages.chosen_runs(shingles, counts, run)
+    assert (text == place // 1_000).all()
+    # Every run of a text holds a chosen one, and of half a million only those of the shared run are equal.
+    assert len(text) > 400_000 and np.diff(place)[np.diff(text) == 0].max() <= run - run // 2 + 1
+    _, first, times = np.unique(key, return_index=True, return_counts=True)
+    assert set(place[np.isin(key, key[first[times > 1]])] // 1_000) == {5, 900}
+
+
 def test_every_copy_in_a_document_is_found(spark):
     # In even groups the earlier document has the passage twice, in odd ones the later.
     rng = random.Random(8)
