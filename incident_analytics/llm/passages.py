@@ -769,8 +769,15 @@ def repeated_passages(
         .agg(F.collect_set("run").alias("runs")),
         "shared-runs",
     )
+    # Copies have the same smallest run.  Side by side they are matched within a task, and few rows
+    # are left to shuffle; rebalancing splits a partition of very many copies.
     texts = stored(
-        texts.join(runs, "doc_id").select("doc_id", "text", F.xxhash64("text").alias("digest"), "runs"), "passage-texts"
+        texts.join(runs, "doc_id")
+        .select("doc_id", "text", F.xxhash64("text").alias("digest"), "runs", F.array_min("runs").alias("least_run"))
+        .hint("rebalance", "least_run")
+        .sortWithinPartitions("least_run")
+        .drop("least_run"),
+        "passage-texts",
     )
     matches = (
         texts.select("doc_id", "text", "runs")
