Streamed monthly table: areas of new months are counted without a shuffle

Symptom: streaming_monthly_rollup shuffled 674 MB for 0.09 GB of input, three times over nearly every row with incidents.
Evidence: one of the three shuffles (198 MB, then 40 MB) told a cell's areas apart when its month was computed, although one batch has each area of a cell only once.
Fix: months that a single batch or snapshot holds count their areas as they come, added up before the shuffle; only months with rows of several batches still compare areas.
Effect: at 1 GB of input CPU 1080 -> 670 s, shuffle 6.46 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.16 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 371 -> 302 MB; at 6 GB of input CPU 4474 -> 2725 s, shuffle 38.99 -> 25.59 GB, spill 0.00 -> 0.00 GB, read 7.64 -> 7.64 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 371 -> 336 MB; with hot keys, at 1 GB of input CPU 1011 -> 689 s, shuffle 5.60 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.09 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 338 -> 336 MB.

@@ -33,7 +33,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -153,16 +153,16 @@ def _snapshot_schema(schema: T.StructType) -> T.StructType:
     return T.StructType(fields + [T.StructField("upto", T.LongType())])
 
 
-def _current_state(
+def _state_parts(
     spark: SparkSession,
     state_dir: str,
     schema: T.StructType,
     last_batch: int | None = None,
     months: list[int] | None = None,
 ) -> DataFrame:
-    """Newest snapshot plus the deltas of later batches, at the delta grain.
+    """Newest snapshot plus the deltas of later batches, each under its ``batch_id``.
 
-    The newest snapshot's batch id is a scalar subquery, so the choice is
+    The snapshot stands under the id of the last batch in it.  The newest snapshot's batch id is a scalar subquery, so the choice is
     made inside the plan; without a snapshot every delta is read.  With
     ``last_batch`` only deltas up to that batch are read, and with ``months``
     only the folders of those months.
@@ -179,11 +179,16 @@ def _current_state(
         later, snapshots = (df.filter(F.col("month").isin(months)) for df in (later, snapshots))
     return (
         snapshots.filter(F.col("upto") == newest)
-        .select(*columns)
-        .unionByName(later.select(*columns))
+        .select(*columns, F.col("upto").alias("batch_id"))
+        .unionByName(later.select(*columns, "batch_id"))
     )
 
 
+def _current_state(spark: SparkSession, state_dir: str, schema: T.StructType, last_batch: int | None = None) -> DataFrame:
+    """The newest snapshot and all later deltas together, at the delta grain."""
+    return _state_parts(spark, state_dir, schema, last_batch).drop("batch_id")
+
+
 def compact_state(spark: SparkSession, state_dir: str, kind: str = "monthly") -> int | None:
     """Merge every delta written so far into a new snapshot; returns its batch id.
 
@@ -235,10 +240,23 @@ def monthly_delta(batch: DataFrame) -> DataFrame:
     )
 
 
-def _combined(state: DataFrame) -> DataFrame:
-    """Monthly rows from partial aggregates of any number of batches."""
-    return state.groupBy("month", *MONTHLY_KEYS).agg(
-        F.sum("total_crimes").alias("total_crimes"), F.count_distinct("lsoa_code").alias("qtd_regioes_lsoa")
+def _combined(parts: DataFrame) -> DataFrame:
+    """Monthly rows from partial aggregates of any number of batches.
+
+    One part has a single row for each area of a cell.  In months that only one
+    part has, areas are therefore counted as they come; the others need their
+    areas told apart, for which every row is shuffled.
+    """
+    ranges = parts.groupBy("month").agg(F.min("batch_id").alias("first"), F.max("batch_id").alias("last"))
+    several = F.col("month").isin([r["month"] for r in ranges.filter("first < last").collect()])
+
+    def cells(rows: DataFrame, areas: Column) -> DataFrame:
+        return rows.groupBy("month", *MONTHLY_KEYS).agg(
+            F.sum("total_crimes").alias("total_crimes"), areas.alias("qtd_regioes_lsoa")
+        )
+
+    return cells(parts.filter(several), F.count_distinct("lsoa_code")).unionByName(
+        cells(parts.filter(~several), F.count("lsoa_code"))
     )
 
 
@@ -254,7 +272,7 @@ def write_monthly_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None
     own = _read_deltas(spark, deltas, _MONTHLY_DELTA_SCHEMA).filter(F.col("batch_id") == F.lit(batch_id))
     touched = [r["month"] for r in own.select("month").distinct().collect()]
     if touched:
-        changed = _combined(_current_state(spark, state_dir, _MONTHLY_DELTA_SCHEMA, months=touched))
+        changed = _combined(_state_parts(spark, state_dir, _MONTHLY_DELTA_SCHEMA, months=touched))
         with _small_splits(spark):
             _replace_partitions(changed.hint("rebalance", "month"), _results_dir(state_dir), "month")
 

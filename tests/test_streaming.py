@@ -77,6 +77,26 @@ def test_replayed_batch_is_not_counted_twice(spark, tmp_path):
     assert _sorted(incremental.read_streamed_monthly(spark, state)) == _sorted(expected)
 
 
+def test_areas_of_a_new_month_are_not_shuffled(spark, scratch, monkeypatch):
+    plans, write = [], incremental._replace_partitions
+
+    def watched(df, path, *partitions):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, path, *partitions)
+
+    monkeypatch.setattr(incremental, "_replace_partitions", watched)
+    by_area = lambda plan: [line for line in plan.splitlines() if "Exchange" in line and "lsoa_code" in line]
+    batches = [spark.createDataFrame(rows, INCIDENTS_SCHEMA) for rows in (FIRST, SECOND)]
+    incremental.write_monthly_batch(batches[0], 0, scratch)
+    assert not by_area(plans[-1])
+    incremental.write_monthly_batch(batches[1], 1, scratch)
+    assert by_area(plans[-1])  # January 2010 again: its areas have to be told apart
+    # A replay of the older batch still sees the later one.
+    incremental.write_monthly_batch(batches[0], 0, scratch)
+    expected = rollup.monthly_rollup(batches[0].union(batches[1]))
+    assert _sorted(incremental.read_streamed_monthly(spark, scratch)) == _sorted(expected)
+
+
 def test_a_batch_replaces_only_its_own_months(spark, tmp_path):
     state = str(tmp_path / "state")
     files = lambda: {f for f in incremental.read_streamed_monthly(spark, state).inputFiles() if f.endswith(".parquet")}
