Quarantine run: rows stay in place when their boroughs are looked up

Symptom: extract_quarantine_run shuffled 253 MB for 0.10 GB of input.
Evidence: 93 MB of it moved every distinct row to look up its borough; Spark planned a sort-merge join because it could not know how few distinct names the base table has.
Fix: the distinct names are counted first and kept for the join, so Spark goes by their real size: few are sent to the rows, very many are still joined by a shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 586 -> 441 s, shuffle 2.02 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.48 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 1831 -> 1651 s, shuffle 10.03 -> 4.46 GB, spill 0.00 -> 0.00 GB, read 2.55 -> 2.66 GB, longest task 22 -> 37 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 499 -> 457 s, shuffle 1.44 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -25,8 +25,7 @@ NUMBERS = ("Ano", "Mes", "Total_Crimes", "Qtd_Regioes_LSOA")
 def checked_rows(extract: DataFrame, incidents: DataFrame) -> DataFrame:
     """One copy of every row that is not empty, with ``invalid_columns``, sorted.
 
-    Boroughs are known if the base table has them, outer spaces aside; these few
-    names are sent to the rows.
+    Boroughs are known if ``incidents`` has them, outer spaces aside.
     """
     rows = drop_duplicate_rows(drop_empty_rows(extract))
     read = coerce_whole_numbers(rows.select("*", *[F.col(c).alias(f"__{c}") for c in NUMBERS]), [f"__{c}" for c in NUMBERS], "null")
@@ -55,7 +54,13 @@ def extract_quarantine_run(spark: SparkSession, extract: DataFrame, incidents: D
     the rows left without empty ones and repeats.
     """
     checked_path, ready_path, aside_path, audit_path = (f"{out_dir}/{n}" for n in ("checked", "ready", "quarantine", "audit"))
-    checked_rows(extract, incidents).write.mode("overwrite").parquet(checked_path)
+    # Counted first: while the names are few, their size tells Spark to send them to the rows, which then stay in place.
+    boroughs = incidents.select("borough").distinct().persist()
+    try:
+        boroughs.count()
+        checked_rows(extract, boroughs).write.mode("overwrite").parquet(checked_path)
+    finally:
+        boroughs.unpersist()
     checked = spark.read.parquet(checked_path)
     faulty = F.size("invalid_columns") > 0
     checked.filter(faulty).write.mode("overwrite").parquet(aside_path)

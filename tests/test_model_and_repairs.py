@@ -124,6 +124,28 @@ def test_faulty_rows_are_set_aside(spark, base, labels, tmp_path):
     assert rows(run.audit) == [(6, 1, 3)]
 
 
+@pytest.mark.parametrize("names, sent", [(2, True), (20_000, False)])
+def test_borough_names_are_sent_to_the_rows_while_they_are_few(spark, labels, tmp_path, monkeypatch, names, sent):
+    plans, checked = [], quarantine.checked_rows
+
+    def watched(*args):
+        plans.append(checked(*args)._jdf.queryExecution().executedPlan().toString())
+        return checked(*args)
+
+    monkeypatch.setattr(quarantine, "checked_rows", watched)
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    incidents = spark.range(20_000).select(F.concat(F.lit("B"), F.col("id") % names).alias("borough"))
+    extract = spark.createDataFrame([("2010", "1", b, "x", "y", "1", "1", None) for b in (" B1 ", "b1", None)], EXTRACT_SCHEMA)
+    spark.conf.set(setting, 20_000)
+    try:
+        run = quarantine.extract_quarantine_run(spark, extract, incidents, labels, str(tmp_path / "out"))
+    finally:
+        spark.conf.set(setting, before)
+    assert ("BuildRight" in plans[0]) == sent
+    assert rows(run.audit) == [(3, 1, 2)]
+
+
 @pytest.mark.parametrize("folder", ["tables_dir", "odd"])
 def test_accepted_and_set_aside_rows_add_up(spark, tables_dir, tmp_path, folder):
     path = tables_dir if folder == "tables_dir" else tables_dir.replace("sf0.01", "odd")
