Quarantine run: accepted rows are not searched for repeats twice

Symptom: extract_quarantine_run shuffled 165 MB for 0.10 GB of input, although each row needs to meet its repeats only once.
Evidence: 75 MB of it came from the cleaning, which removed repeats once more from rows that had been stored without any.
Fix: the cleaning can be told that no two of its rows are equal, as is the case here, and then leaves them in place; all its other steps run as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 586 -> 441 s, shuffle 2.02 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.48 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 1831 -> 1651 s, shuffle 10.03 -> 4.46 GB, spill 0.00 -> 0.00 GB, read 2.55 -> 2.66 GB, longest task 22 -> 37 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 499 -> 457 s, shuffle 1.44 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -135,7 +135,7 @@ class CleaningRun:
 
 
 def clean_table_run(
-    extract: DataFrame, labels: DataFrame | None, on_fraction: str = "error"
+    extract: DataFrame, labels: DataFrame | None, on_fraction: str = "error", distinct_rows: bool = False
 ) -> CleaningRun:
     """Clean ``extract`` and report the row and column changes.
 
@@ -143,7 +143,8 @@ def clean_table_run(
     after the empty-row drop (deduplication cannot change which columns are
     empty, so this runs before the shuffle).  The rest is one lazy plan:
     filter -> deduplicate (one shuffle) -> type -> translate (broadcast joins
-    with the size-checked dictionary).
+    with the size-checked dictionary).  ``distinct_rows`` says that no two rows
+    of ``extract`` are equal, which spares the shuffle.
     """
     named = nan_as_null(normalize_columns(extract))
     columns = named.columns
@@ -155,7 +156,8 @@ def clean_table_run(
     ).first()
     rows_kept = int(profile["rows_kept"])
     removed = sorted(c for i, c in enumerate(columns) if profile[str(i)] == 0) if rows_kept else []
-    table = named.filter(non_empty).dropDuplicates()
+    table = named.filter(non_empty)
+    table = table if distinct_rows else table.dropDuplicates()
     table = coerce_integers(drop_columns(table, removed), on_fraction=on_fraction)
     if labels is not None:
         dictionaries = label_dictionaries(labels, [CATEGORY_KIND, SUBCATEGORY_KIND])

@@ -64,7 +64,7 @@ def extract_quarantine_run(spark: SparkSession, extract: DataFrame, incidents: D
     checked = spark.read.parquet(checked_path)
     faulty = F.size("invalid_columns") > 0
     checked.filter(faulty).write.mode("overwrite").parquet(aside_path)
-    cleaning = clean_table_run(checked.filter(~faulty).drop("invalid_columns"), labels)
+    cleaning = clean_table_run(checked.filter(~faulty).drop("invalid_columns"), labels, distinct_rows=True)
     export_ready(cleaning.table, ready_path)
     landed = extract.agg(F.count("*").alias("rows_landed"))
     dealt = checked.agg(F.count_if(~faulty).alias("rows_accepted"), F.count_if(faulty).alias("rows_set_aside"))

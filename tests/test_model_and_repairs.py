@@ -146,6 +146,23 @@ def test_borough_names_are_sent_to_the_rows_while_they_are_few(spark, labels, tm
     assert rows(run.audit) == [(3, 1, 2)]
 
 
+def test_accepted_rows_are_not_compared_again(spark, base, labels, tmp_path, monkeypatch):
+    plans, export = [], quarantine.export_ready
+
+    def watched(table, path):
+        plans.append(table._jdf.queryExecution().executedPlan().toString())
+        export(table, path)
+
+    monkeypatch.setattr(quarantine, "export_ready", watched)
+    # Equal rows are one; rows equal only once their numbers are read stay apart.
+    landed = [(year, "1", "North", "Drugs", None, "1", "1", None) for year in ("2010", "2010", "2010.0")]
+    extract = spark.createDataFrame([*landed, (None,) * 8], EXTRACT_SCHEMA)
+    run = quarantine.extract_quarantine_run(spark, extract, base(("Q1", "North", "", "", 1, 2010, 1)), labels, str(tmp_path / "out"))
+    assert "Aggregate" not in plans[0]
+    assert rows(run.ready) == [(2010, 1, "North", "Drogas", 1, 1)] * 2
+    assert rows(run.audit) == [(4, 2, 0)]
+
+
 @pytest.mark.parametrize("folder", ["tables_dir", "odd"])
 def test_accepted_and_set_aside_rows_add_up(spark, tables_dir, tmp_path, folder):
     path = tables_dir if folder == "tables_dir" else tables_dir.replace("sf0.01", "odd")
