@@ -486,6 +486,17 @@ def _penalty(similarity: float, places: int) -> float:
     return 2 * similarity / (1 - similarity) if similarity < 1 else float(places + 1)
 
 
+def may_share_passage(a: np.ndarray, b: np.ndarray, width: int, penalty: float) -> bool:
+    """Whether some stretch of ``b`` could be dense in shingles of ``a``; quick, and never wrong in saying no."""
+    if min(len(a), len(b)) < width:
+        return False
+    known = np.sort(a)
+    matched = known[np.minimum(np.searchsorted(known, b), len(known) - 1)] == b
+    balance = np.concatenate(([0], np.cumsum(np.where(matched, 1, -penalty))))
+    # The best balance of a stretch up to each place; it takes more than a rounding error to be below -1.
+    return (balance[width:] - np.minimum.accumulate(balance[: len(balance) - width])).max() >= -1
+
+
 def common_passages(a: np.ndarray, b: np.ndarray, width: int, similarity: float) -> list[tuple]:
     """``(a_start, a_end, b_start, b_end, similarity)`` of the passages two stretches share.
 
@@ -493,6 +504,9 @@ def common_passages(a: np.ndarray, b: np.ndarray, width: int, similarity: float)
     side; its similarity is the Jaccard coefficient of the two shingle sets.
     """
     penalty = _penalty(similarity, len(a) + len(b))
+    # Most candidates end here: they have many shingles in common, but too far apart.
+    if not may_share_passage(a, b, width, penalty):
+        return []
     # Shingles by number, and sets of them as tables of which numbers are in.
     numbers, coded = np.unique(np.concatenate((a, b)), return_inverse=True)
     a, b = coded[: len(a)], coded[len(a) :]

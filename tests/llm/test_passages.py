@@ -144,6 +144,18 @@ def test_common_passages_meet_length_and_similarity():
     assert passages.common_passages(a, b, 46, 0.8) == []
 
 
+def test_candidates_without_a_dense_stretch_end_early(monkeypatch):
+    rng = np.random.default_rng(7)
+    a = np.arange(100)
+    scattered = np.where(np.arange(100) % 4, a, -1)  # 75 shingles in common, none of it dense enough
+    assert not passages.may_share_passage(a, scattered, 46, 8.0)
+    assert not passages.may_share_passage(a, a[:0], 46, 8.0) and passages.may_share_passage(a, a[:46], 46, 8.0)
+    pairs = [(a, np.where(rng.random(100) < share, -1, rng.permutation(a) if i % 5 == 0 else a)) for i in range(60) for share in (0, 0.05, 0.1, 0.12, 0.2)]
+    early = [passages.common_passages(*pair, 46, 0.8) for pair in pairs]
+    monkeypatch.setattr(passages, "may_share_passage", lambda *_: True)
+    assert early == [passages.common_passages(*pair, 46, 0.8) for pair in pairs] and any(early) and not all(early)
+
+
 def test_one_changed_word_does_not_split_a_passage():
     # A changed word changes five shingles; text on either side differs.
     rng = np.random.default_rng(2)
